@@ -59,7 +59,9 @@ def _sort_key(row):
             key.append((0, 0.0, ""))
         elif isinstance(v, bool):
             key.append((1, float(v), ""))
-        elif isinstance(v, (int, float)):
+        elif isinstance(v, int):
+            key.append((1, float(v), ""))
+        elif isinstance(v, float):
             key.append((1, float(f"{v:.6g}"), ""))
         else:
             key.append((2, 0.0, str(v)))
