@@ -226,3 +226,32 @@ ll AS (SELECT lgamma(6.25 * frequency + 3.74) - lgamma(6.25 * frequency) - lgamm
 SELECT COUNT(*) AS households, AVG(v) AS mean_log_likelihood,
        -AVG(v) + 0.1 * (6.25 * 6.25 + 3.74 * 3.74 + 15.44 * 15.44) AS objective
 FROM ll"""
+
+
+# Parameters the recovery queries simulate from: BG/NBD r, alpha (days), a, b
+# and Gamma-Gamma p, q, gamma.
+RECOVERY_BGNBD = (0.243, 4.414, 0.793, 2.426)
+RECOVERY_GAMMA_GAMMA = (6.25, 3.74, 15.44)
+
+
+def _recovery_frame(spark: SparkSession, names, truth, estimates) -> DataFrame:
+    rows = [(n, float(t), float(e)) for n, t, e in zip(names, truth, estimates)]
+    return spark.createDataFrame(rows, "parameter string, true_value double, estimate double")
+
+
+def bgnbd_parameter_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the purchase model (no penalty) to histories simulated at known parameters."""
+    from basketworth.models import simulate
+
+    sample = simulate.bgnbd_sample(_eligible(spark, data_dir), RECOVERY_BGNBD)
+    model = bgnbd.fit_bgnbd(sample, penalizer=0.0)
+    return _recovery_frame(spark, bgnbd.PARAMETERS, RECOVERY_BGNBD, model.params)
+
+
+def gamma_gamma_parameter_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the spend model (no penalty) to mean spends simulated at known parameters."""
+    from basketworth.models import simulate
+
+    sample = simulate.gamma_gamma_sample(_eligible(spark, data_dir), RECOVERY_GAMMA_GAMMA)
+    model = gamma_gamma.fit_gamma_gamma(sample, penalizer=0.0)
+    return _recovery_frame(spark, gamma_gamma.PARAMETERS, RECOVERY_GAMMA_GAMMA, model.params)
