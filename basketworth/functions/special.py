@@ -68,7 +68,7 @@ def trigamma(z) -> Column:
     inv = F.lit(1.0) / w
     inv2 = inv * inv
     series = inv * (F.lit(1.0) + inv * (F.lit(0.5) + inv * (F.lit(1 / 6) - inv2 * (
-        F.lit(1 / 30) - inv2 * (F.lit(1 / 42) - inv2 * F.lit(1 / 30))))))
+        F.lit(1 / 30) - inv2 * (F.lit(1 / 42) - inv2 * (F.lit(1 / 30) - inv2 * F.lit(5 / 66)))))))
     return series + shift_sum
 
 
@@ -104,7 +104,7 @@ def trigamma_sql(z: str) -> str:
     inv = f"(1.0 / {w})"
     inv2 = f"({inv} * {inv})"
     series = (f"{inv} * (1.0 + {inv} * (0.5 + {inv} * ({1 / 6!r} - {inv2} * ({1 / 30!r} - {inv2} * "
-              f"({1 / 42!r} - {inv2} * {1 / 30!r})))))")
+              f"({1 / 42!r} - {inv2} * ({1 / 30!r} - {inv2} * {5 / 66!r}))))))")
     return f"({series} + ({shift_sum}))"
 
 
