@@ -168,19 +168,27 @@ def monthly_sales(lines: DataFrame) -> DataFrame:
 
 
 def total_sales(lines: DataFrame) -> DataFrame:
-    """Headline totals: lines, baskets, households, sales and time range."""
+    """Headline totals: lines, distinct baskets, households, sales and time range.
+
+    Built from basket rows, not lines: one roll-up per household and one per
+    basket id (a basket id can appear under two households in dirty feeds),
+    each a partially aggregated exchange of the much smaller basket table.
+    """
     baskets = basket_totals(lines, with_first_line=True)
     per_household = baskets.groupBy("household_key").agg(
-        F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("baskets"),
+        F.sum("lines").alias("lines"),
         F.sum("total_sales_basket").alias("total_sales"),
         F.min("first_line_ts").alias("first_timestamp"), F.max("timestamp").alias("last_timestamp"))
-    return per_household.agg(
+    totals = per_household.agg(
         F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines"),
-        F.coalesce(F.sum("baskets"), F.lit(0)).cast("bigint").alias("baskets"),
         F.count(F.lit(1)).alias("households"),
         F.sum("total_sales").alias("total_sales"),
         F.min("first_timestamp").alias("first_timestamp"),
         F.max("last_timestamp").alias("last_timestamp"))
+    distinct_baskets = baskets.groupBy("basket_id").agg(F.count(F.lit(1)).alias("_n")).agg(
+        F.count(F.lit(1)).alias("baskets"))
+    return totals.crossJoin(distinct_baskets).select(
+        "lines", "baskets", "households", "total_sales", "first_timestamp", "last_timestamp")
 
 
 def approx_monthly_active_households(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
