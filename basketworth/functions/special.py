@@ -121,6 +121,28 @@ def np_lgamma(z):
     return (w - 0.5) * np.log(w) - w + _HALF_LOG_2PI + series - np.log(prod)
 
 
+def np_digamma(z):
+    """NumPy ψ(z), z > 0."""
+    z = np.asarray(z, dtype=float)
+    w = z + _SHIFT
+    shift_sum = sum(1.0 / (z + k) for k in range(_SHIFT))
+    inv2 = 1.0 / (w * w)
+    series = inv2 * (1 / 12 - inv2 * (1 / 120 - inv2 * (1 / 252 - inv2 * (1 / 240 - inv2 / 132))))
+    return np.log(w) - 0.5 / w - series - shift_sum
+
+
+def np_trigamma(z):
+    """NumPy ψ'(z), z > 0."""
+    z = np.asarray(z, dtype=float)
+    w = z + _SHIFT
+    shift_sum = sum(1.0 / ((z + k) * (z + k)) for k in range(_SHIFT))
+    inv = 1.0 / w
+    inv2 = inv * inv
+    series = inv * (1.0 + inv * (0.5 + inv * (1 / 6 - inv2 * (1 / 30 - inv2 * (1 / 42 - inv2 * (
+        1 / 30 - inv2 * 5 / 66))))))
+    return series + shift_sum
+
+
 def log_add_exp(a: Column, b: Column) -> Column:
     """ln(e^a + e^b) without overflow."""
     hi = F.greatest(a, b)

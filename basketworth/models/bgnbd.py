@@ -10,8 +10,11 @@ frequency x, recency t_x and age T:
 Scoring functions are Column expressions, so probability-alive and expected
 purchases are plain projections.  Fitting is penalised maximum likelihood
 (``-mean ln L + penalizer * sum(theta^2)``) with t_x and T divided by the
-largest T; every Newton step is one aggregate that returns the objective,
-its gradient and its Hessian, computed per distinct (x, t_x, T) row.
+largest T.  Every Newton step is one aggregate over the distinct (x, t_x, T)
+rows returning the log-sum-exp part of the objective, its gradient and its
+Hessian; the log-gamma parts depend on a customer only through x and are
+evaluated on the frequency histogram, whose length is bounded by the days of
+history.
 """
 
 from __future__ import annotations
@@ -23,8 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketworth.functions.special import (digamma_sql, hyp2f1_series, lgamma, lgamma_sql, log_add_exp,
-                                           trigamma_sql)
+from basketworth.functions.special import (hyp2f1_series, lgamma, log_add_exp, np_digamma, np_lgamma,
+                                           np_trigamma)
 from basketworth.models.optimize import FitResult, newton_log_fit
 from basketworth.session import cut_lineage
 
@@ -77,14 +80,16 @@ def log_likelihood(x, t_x, T_, r, alpha, a, b) -> Column:
             - lgamma(b) - lgamma(a + b + x) + lse)
 
 
-def _derivative_frame(rows: DataFrame) -> tuple[DataFrame, list[str]]:
-    """ln L, its 4 first and 10 second derivatives per row.
+_HESSIAN_INDEX = [(i, j) for i in range(4) for j in range(i, 4)]
+
 
-    ``rows`` carries the data columns x, t_x, T, n and the parameter columns
-    p_r, p_alpha, p_a, p_b (joined from a one-row frame, so the generated code
-    is the same for every Newton step).  The expressions are SQL text: shared
-    terms are projected first and referenced by name, which keeps both the
-    expression trees and the number of JVM calls small.
+def _row_terms(rows: DataFrame) -> DataFrame:
+    """Per (x, t_x, T) row: the parts of ln L and its derivatives that need no special function.
+
+    ``rows`` carries x, t_x, T, n and the parameter columns p_r, p_alpha,
+    p_a, p_b (joined from a one-row frame, so the generated code is the same
+    for every Newton step).  Expressions are SQL text; shared terms are
+    projected first and referenced by name.
     """
     x = "CAST(x AS DOUBLE)"
     stage1 = [
@@ -94,15 +99,6 @@ def _derivative_frame(rows: DataFrame) -> tuple[DataFrame, list[str]]:
         f"CASE WHEN x > 0 THEN ln(p_a) - ln(p_b + {x} - 1.0) - (p_r + {x}) * ln(p_alpha + t_x) END"
         " AS log_b_term",
         f"CASE WHEN x > 0 THEN p_b + {x} - 1.0 ELSE 1.0 END AS bx1",
-        f"{lgamma_sql(f'p_r + {x}')} - {lgamma_sql('p_r')} + p_r * ln(p_alpha) "
-        f"+ {lgamma_sql('p_a + p_b')} + {lgamma_sql(f'p_b + {x}')} - {lgamma_sql('p_b')} "
-        f"- {lgamma_sql(f'p_a + p_b + {x}')} AS lg",
-        f"{digamma_sql(f'p_r + {x}')} - {digamma_sql('p_r')} AS dg_r",
-        f"{digamma_sql('p_a + p_b')} - {digamma_sql(f'p_a + p_b + {x}')} AS dg_ab",
-        f"{digamma_sql(f'p_b + {x}')} - {digamma_sql('p_b')} AS dg_b",
-        f"{trigamma_sql(f'p_r + {x}')} - {trigamma_sql('p_r')} AS tg_r",
-        f"{trigamma_sql('p_a + p_b')} - {trigamma_sql(f'p_a + p_b + {x}')} AS tg_ab",
-        f"{trigamma_sql(f'p_b + {x}')} - {trigamma_sql('p_b')} AS tg_b",
     ]
     stage2 = [
         "*",
@@ -114,27 +110,49 @@ def _derivative_frame(rows: DataFrame) -> tuple[DataFrame, list[str]]:
     rx = "(r + xd)"
     dA = ["-ln(alpha_plus_age)", f"-{rx} / alpha_plus_age", "0.0", "0.0"]
     dB = ["-ln(alpha_plus_recency)", f"-{rx} / alpha_plus_recency", "1.0 / pa", "-1.0 / bx1"]
-    g_rest = ["dg_r + ln(al)", "r / al", "dg_ab", "dg_ab + dg_b"]
+    g_plain = ["ln(al)", "r / al", "0.0", "0.0"]
     d2A = {(0, 1): "-1.0 / alpha_plus_age", (1, 1): f"{rx} / (alpha_plus_age * alpha_plus_age)"}
     d2B = {(0, 1): "-1.0 / alpha_plus_recency",
            (1, 1): f"{rx} / (alpha_plus_recency * alpha_plus_recency)",
            (2, 2): "-1.0 / (pa * pa)", (3, 3): "1.0 / (bx1 * bx1)"}
-    h_rest = {(0, 0): "tg_r", (0, 1): "1.0 / al", (1, 1): "-r / (al * al)",
-              (2, 2): "tg_ab", (2, 3): "tg_ab", (3, 3): "tg_ab + tg_b"}
-    stage3 = ["n", "lg + lse AS d0"]
+    h_plain = {(0, 1): "1.0 / al", (1, 1): "-r / (al * al)"}
+    stage3 = ["n", "r * ln(al) + lse AS d0"]
     for k in range(4):
-        stage3.append(f"{g_rest[k]} + (1.0 - wb) * ({dA[k]}) "
+        stage3.append(f"{g_plain[k]} + (1.0 - wb) * ({dA[k]}) "
                       f"+ CASE WHEN xd > 0 THEN wb * ({dB[k]}) ELSE 0.0 END AS d{1 + k}")
-    k = 5
-    for i in range(4):
-        for j in range(i, 4):
-            b_part = (f"CASE WHEN xd > 0 THEN wb * ({d2B.get((i, j), '0.0')}) + (1.0 - wb) * wb * "
-                      f"(({dA[i]}) - ({dB[i]})) * (({dA[j]}) - ({dB[j]})) ELSE 0.0 END")
-            stage3.append(f"{h_rest.get((i, j), '0.0')} + (1.0 - wb) * ({d2A.get((i, j), '0.0')}) "
-                          f"+ {b_part} AS d{k}")
-            k += 1
-    frame = rows.selectExpr(*stage1).selectExpr(*stage2).selectExpr(*stage3)
-    return frame, [f"d{i}" for i in range(k)]
+    for k, (i, j) in enumerate(_HESSIAN_INDEX, start=5):
+        b_part = (f"CASE WHEN xd > 0 THEN wb * ({d2B.get((i, j), '0.0')}) + (1.0 - wb) * wb * "
+                  f"(({dA[i]}) - ({dB[i]})) * (({dA[j]}) - ({dB[j]})) ELSE 0.0 END")
+        stage3.append(f"{h_plain.get((i, j), '0.0')} + (1.0 - wb) * ({d2A.get((i, j), '0.0')}) "
+                      f"+ {b_part} AS d{k}")
+    return rows.selectExpr(*stage1).selectExpr(*stage2).selectExpr(*stage3)
+
+
+def frequency_terms(x: np.ndarray, n: np.ndarray, theta) -> np.ndarray:
+    """Σ_x n_x of the log-gamma parts of ln L, its gradient and Hessian (15 values).
+
+    These depend on a customer only through x, so they are evaluated on the
+    frequency histogram, whose length is bounded by the days of history.
+    """
+    r, _alpha, a, b = (float(v) for v in theta)
+    lg = (np_lgamma(r + x) - np_lgamma(r) + np_lgamma(a + b) + np_lgamma(b + x) - np_lgamma(b)
+          - np_lgamma(a + b + x))
+    dg_r = np_digamma(r + x) - np_digamma(r)
+    dg_ab = np_digamma(a + b) - np_digamma(a + b + x)
+    dg_b = np_digamma(b + x) - np_digamma(b)
+    tg_r = np_trigamma(r + x) - np_trigamma(r)
+    tg_ab = np_trigamma(a + b) - np_trigamma(a + b + x)
+    tg_b = np_trigamma(b + x) - np_trigamma(b)
+    zero = np.zeros_like(lg)
+    grads = [dg_r, zero, dg_ab, dg_ab + dg_b]
+    hess = {(0, 0): tg_r, (2, 2): tg_ab, (2, 3): tg_ab, (3, 3): tg_ab + tg_b}
+    parts = [lg, *grads, *[hess.get(ij, zero) for ij in _HESSIAN_INDEX]]
+    return np.array([float(np.dot(n, v)) for v in parts])
+
+
+def _derivative_frame(rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Rows of (n, d0..d14) whose weighted sums are the row parts of Σ ln L and its derivatives."""
+    return _row_terms(rows), [f"d{i}" for i in range(5 + len(_HESSIAN_INDEX))]
 
 
 def _unpack_hessian(values) -> np.ndarray:
@@ -160,14 +178,19 @@ def penalised_objective(rows: DataFrame, penalizer: float):
 
     spark = rows.sparkSession
     schema = ", ".join(f"p_{name} double" for name in PARAMETERS)
+    # customers per distinct frequency: at most one row per day of history
+    hist = rows.groupBy("x").agg(F.sum("n").alias("n")).collect()
+    hist_x = np.array([h["x"] for h in hist], float)
+    hist_n = np.array([h["n"] for h in hist], float)
+    total = float(hist_n.sum())
 
     def evaluate(theta):
-        params = spark.createDataFrame([tuple(float(v) for v in theta)], schema)
-        frame, names = _derivative_frame(rows.crossJoin(F.broadcast(params)))
+        params = F.broadcast(spark.createDataFrame([tuple(float(v) for v in theta)], schema))
+        frame, names = _derivative_frame(rows.crossJoin(params))
         n = F.col("n")
-        res = frame.agg(F.sum(n).alias("N"), *[F.sum(n * F.col(d)).alias(d) for d in names]).first()
-        total = res["N"]
-        vals = np.array([res[d] for d in names], float) / total
+        res = frame.agg(*[F.sum(n * F.col(d)).alias(d) for d in names]).first()
+        row_sums = np.array([res[d] for d in names], float)
+        vals = (row_sums + frequency_terms(hist_x, hist_n, theta)) / total
         theta = np.asarray(theta, float)
         f = -vals[0] + penalizer * float(np.sum(theta ** 2))
         g = -vals[1:5] + 2 * penalizer * theta
@@ -232,7 +255,9 @@ def fit_bgnbd(rfm: DataFrame, penalizer: float = 0.15, start: float = 0.1,
     """Penalised maximum likelihood fit on an RFM table (frequency, recency, T)."""
     scale_row = rfm.agg(F.max("T").alias("s"), F.count(F.lit(1)).alias("n")).first()
     scale = float(scale_row["s"] or 1.0) or 1.0
-    rows = cut_lineage(likelihood_rows(rfm, scale))
+    # every Newton step re-reads these rows: spread them over all cores
+    parallelism = rfm.sparkSession.sparkContext.defaultParallelism
+    rows = cut_lineage(likelihood_rows(rfm, scale).repartition(parallelism))
     result = newton_log_fit(penalised_objective(rows, penalizer), np.full(4, start),
                             lower=bounds[0], upper=bounds[1])
     r, alpha_scaled, a, b = result.theta

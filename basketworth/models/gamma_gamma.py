@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketworth.functions.special import digamma_sql, lgamma, lgamma_sql, trigamma_sql
+from basketworth.functions.special import lgamma, np_digamma, np_lgamma, np_trigamma
 from basketworth.models.optimize import FitResult, newton_log_fit
 from basketworth.session import cut_lineage
 
@@ -44,39 +44,42 @@ def log_likelihood(x, m, p, q, gamma) -> Column:
             + (px - F.lit(1.0)) * F.log(m) + px * F.log(x) - (px + q) * F.log(gamma + x * m))
 
 
-def _derivative_frame(rows: DataFrame) -> tuple[DataFrame, list[str]]:
-    """ln L with 3 first and 6 second derivatives per row, as SQL text.
-
-    Parameters come from the columns p_p, p_q, p_gamma of a joined one-row
-    frame; shared special-function terms are projected once and reused.
-    """
-    x = "CAST(x AS DOUBLE)"
-    stage1 = [
-        f"{x} AS xd", "m", "p_p AS p", "p_q AS q", "p_gamma AS g",
-        f"{lgamma_sql(f'p_p * {x} + p_q')} - {lgamma_sql(f'p_p * {x}')} - {lgamma_sql('p_q')} "
-        f"+ p_q * ln(p_gamma) + (p_p * {x} - 1.0) * ln(m) + p_p * {x} * ln({x}) "
-        f"- (p_p * {x} + p_q) * ln(p_gamma + {x} * m) AS ll",
-        f"{digamma_sql(f'p_p * {x} + p_q')} AS psi_pxq", f"{digamma_sql(f'p_p * {x}')} AS psi_px",
-        f"{digamma_sql('p_q')} AS psi_q",
-        f"{trigamma_sql(f'p_p * {x} + p_q')} AS tri_pxq", f"{trigamma_sql(f'p_p * {x}')} AS tri_px",
-        f"{trigamma_sql('p_q')} AS tri_q",
-        f"p_gamma + {x} * m AS gxm", f"p_p * {x} + p_q AS pxq",
-    ]
+def _row_terms(rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Per customer: −(px+q) ln(γ + x m) and its derivatives (the only parameter-coupled row part)."""
+    stage1 = ["CAST(x AS DOUBLE) AS xd", "p_p AS p", "p_q AS q", "p_gamma + CAST(x AS DOUBLE) * m AS gxm"]
     stage2 = [
-        "ll AS d0",
-        "xd * (psi_pxq - psi_px + ln(m) + ln(xd) - ln(gxm)) AS d1",
-        "psi_pxq - psi_q + ln(g) - ln(gxm) AS d2",
-        "q / g - pxq / gxm AS d3",
-        "xd * xd * (tri_pxq - tri_px) AS d4",
-        "xd * tri_pxq AS d5",
+        "-(p * xd + q) * ln(gxm) AS d0",
+        "-xd * ln(gxm) AS d1",
+        "-ln(gxm) AS d2",
+        "-(p * xd + q) / gxm AS d3",
+        "0.0 AS d4", "0.0 AS d5",
         "-xd / gxm AS d6",
-        "tri_pxq - tri_q AS d7",
-        "1.0 / g - 1.0 / gxm AS d8",
-        "-q / (g * g) + pxq / (gxm * gxm) AS d9",
+        "0.0 AS d7",
+        "-1.0 / gxm AS d8",
+        "(p * xd + q) / (gxm * gxm) AS d9",
     ]
     return rows.selectExpr(*stage1).selectExpr(*stage2), [f"d{i}" for i in range(10)]
 
 
+def _fixed_terms(x: np.ndarray, n: np.ndarray, sums: dict, theta) -> np.ndarray:
+    """The rest of Σ ln L and its derivatives: log-gamma parts on the frequency histogram
+    plus parameter-free sums (Σ x ln m, Σ ln m, Σ x ln x) precomputed once."""
+    p, q, g = (float(v) for v in theta)
+    big_n = float(n.sum())
+    px = p * x
+    f = (float(np.dot(n, np_lgamma(px + q) - np_lgamma(px))) - big_n * float(np_lgamma(q))
+         + big_n * q * np.log(g) + p * sums["x_ln_m"] - sums["ln_m"] + p * sums["x_ln_x"])
+    gp = float(np.dot(n, x * (np_digamma(px + q) - np_digamma(px)))) + sums["x_ln_m"] + sums["x_ln_x"]
+    gq = float(np.dot(n, np_digamma(px + q))) - big_n * float(np_digamma(q)) + big_n * np.log(g)
+    gg = big_n * q / g
+    hpp = float(np.dot(n, x * x * (np_trigamma(px + q) - np_trigamma(px))))
+    hpq = float(np.dot(n, x * np_trigamma(px + q)))
+    hqq = float(np.dot(n, np_trigamma(px + q))) - big_n * float(np_trigamma(q))
+    hqg = big_n / g
+    hgg = -big_n * q / (g * g)
+    return np.array([f, gp, gq, gg, hpp, hpq, 0.0, hqq, hqg, hgg])
+
+
 def _unpack(values) -> np.ndarray:
     h = np.zeros((3, 3))
     k = 0
@@ -88,14 +91,23 @@ def _unpack(values) -> np.ndarray:
 
 
 def penalised_objective(rows: DataFrame, penalizer: float):
+    """Closure computing (objective, gradient, Hessian) with one aggregate per call."""
     spark = rows.sparkSession
     schema = ", ".join(f"p_{name} double" for name in PARAMETERS)
+    xd, m = F.col("x").cast("double"), F.col("m")
+    fixed = rows.agg(F.sum(xd * F.log(m)).alias("x_ln_m"), F.sum(F.log(m)).alias("ln_m"),
+                     F.sum(xd * F.log(xd)).alias("x_ln_x")).first().asDict()
+    # customers per distinct frequency: bounded by the number of purchase days
+    hist = rows.groupBy("x").agg(F.count(F.lit(1)).alias("n")).collect()
+    hist_x = np.array([h["x"] for h in hist], float)
+    hist_n = np.array([h["n"] for h in hist], float)
+    total = float(hist_n.sum())
 
     def evaluate(theta):
-        params = spark.createDataFrame([tuple(float(v) for v in theta)], schema)
-        frame, names = _derivative_frame(rows.crossJoin(F.broadcast(params)))
-        res = frame.agg(F.count(F.lit(1)).alias("N"), *[F.sum(d).alias(d) for d in names]).first()
-        vals = np.array([res[d] for d in names], float) / res["N"]
+        params = F.broadcast(spark.createDataFrame([tuple(float(v) for v in theta)], schema))
+        frame, names = _row_terms(rows.crossJoin(params))
+        res = frame.agg(*[F.sum(d).alias(d) for d in names]).first()
+        vals = (np.array([res[d] for d in names], float) + _fixed_terms(hist_x, hist_n, fixed, theta)) / total
         theta = np.asarray(theta, float)
         f = -vals[0] + penalizer * float(np.sum(theta ** 2))
         g = -vals[1:4] + 2 * penalizer * theta
@@ -133,8 +145,10 @@ class GammaGammaModel:
 def fit_gamma_gamma(rfm: DataFrame, penalizer: float = 0.1, start: float = 0.1,
                     bounds: tuple[float, float] = (-12.0, 12.0)) -> GammaGammaModel:
     """Penalised maximum likelihood on households with x > 0 and m > 0."""
+    parallelism = rfm.sparkSession.sparkContext.defaultParallelism
     rows = cut_lineage(rfm.where((F.col("frequency") > 0) & (F.col("monetary_value") > 0))
-                       .select(F.col("frequency").alias("x"), F.col("monetary_value").alias("m")))
+                       .select(F.col("frequency").alias("x"), F.col("monetary_value").alias("m"))
+                       .repartition(parallelism))
     n = rows.count()
     result = newton_log_fit(penalised_objective(rows, penalizer), np.full(3, start),
                             lower=bounds[0], upper=bounds[1])

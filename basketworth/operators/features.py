@@ -62,7 +62,6 @@ def household_activity(lines: DataFrame, horizon_days: int = HORIZON_DAYS,
     With an explicit ``cutoff`` the holdout ends at cutoff + horizon
     (inclusive) and the time filter is a literal that reaches the scan.
     """
-    cut = cutoff_frame(lines, horizon_days, cutoff)
     source = lines
     if cutoff is not None:
         # Lines after the holdout window never matter; a literal bound prunes the scan.
@@ -75,6 +74,10 @@ def household_activity(lines: DataFrame, horizon_days: int = HORIZON_DAYS,
         F.sum("n").alias("n"),
         F.sum(F.col("n") * F.col("sales_value")).alias("sales"),
         F.sum("sales_value").alias("distinct_sales"))
+    # The default cutoff is read from the de-duplicated (household, time) rows
+    # themselves, so the table is scanned and shuffled once.
+    cut = (cutoff_frame(lines, horizon_days, cutoff) if cutoff is not None
+           else per_time.agg(days_before(F.max("timestamp"), horizon_days).alias("cutoff")))
     ts = F.col("timestamp")
     c = F.col("cutoff")
     with_cut = per_time.crossJoin(F.broadcast(cut))
