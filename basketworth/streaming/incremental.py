@@ -2,8 +2,9 @@
 
 A store folder holds, per committed batch ``n``:
 
-* ``seen/n=<n>-<attempt>``: the new distinct valid lines of that batch
-  (the union over committed batches is every line ever counted);
+* ``seen/line_month=<yyyy-MM>/batch=<n>-<attempt>``: the new distinct valid
+  lines of that batch by line month (the union over committed batches is every line
+  ever counted);
 * ``units/n=<n>-<attempt>``: the full unit state (baskets or household-days) after the batch;
 * ``summary/n=<n>-<attempt>``: the full household summary after the batch;
 * ``_commits/<n>``: the commit marker naming the attempt, written last.
@@ -115,9 +116,25 @@ class HouseholdStore:
             return None
         return self.spark.read.parquet(self._part("units", n, self.commits()[n]))
 
-    def seen_lines(self) -> DataFrame | None:
-        paths = [self._part("seen", n, a) for n, a in sorted(self.commits().items())]
-        return self.spark.read.parquet(*paths) if paths else None
+    def _seen_root(self) -> str:
+        return _join(self.root, "seen")
+
+    def seen_lines(self, months: list | None = None) -> DataFrame | None:
+        """Committed seen lines, optionally only those timed in ``months`` (yyyy-MM).
+
+        Seen lines are stored partitioned by the line's own month and then by
+        committing batch, so a batch's duplicate check reads only the month
+        partitions it can collide with (a re-sent copy carries the original
+        time) and never the whole history.
+        """
+        batches = [f"{n:09d}-{a}" for n, a in self.commits().items()]
+        if not batches or not self._fs.exists(self._Path(self._seen_root())):
+            return None
+        seen = self.spark.read.option("basePath", self._seen_root()).parquet(self._seen_root())
+        seen = seen.where(F.col("batch").cast("string").isin(batches))
+        if months is not None:
+            seen = seen.where(F.col("line_month").cast("string").isin(list(months)))
+        return seen.drop("batch", "line_month").select(*IDENTITY_COLUMNS)
 
     # -- merge --------------------------------------------------------
     def merge(self, batch_lines: DataFrame, label: str = "", batch_number: int | None = None) -> int:
@@ -133,13 +150,19 @@ class HouseholdStore:
             return n
         attempt = uuid.uuid4().hex[:8]
         fresh = valid_lines(batch_lines).select(*IDENTITY_COLUMNS)
-        seen = self.seen_lines()
+        # distinct line months of the batch: bounded by the calendar, not by rows
+        dates = [r[0] for r in fresh.select(F.date_format("timestamp", "yyyy-MM")).distinct().collect()]
+        seen = self.seen_lines(dates)
         if seen is not None:
             cond = [fresh[c].eqNullSafe(seen[c]) for c in IDENTITY_COLUMNS]
             fresh = fresh.join(seen, cond, "left_anti")
-        seen_path = self._part("seen", n, attempt)
-        fresh.write.parquet(seen_path)
-        new_lines = self.spark.read.parquet(seen_path)
+        batch_tag = f"{n:09d}-{attempt}"
+        (fresh.withColumn("line_month", F.date_format("timestamp", "yyyy-MM"))
+         .withColumn("batch", F.lit(batch_tag))
+         .write.mode("append").partitionBy("line_month", "batch").parquet(self._seen_root()))
+        new_lines = (self.spark.read.option("basePath", self._seen_root()).parquet(self._seen_root())
+                     .where(F.col("batch").cast("string") == batch_tag).drop("batch", "line_month")
+                     .select(*IDENTITY_COLUMNS)) if dates else fresh.limit(0)
 
         deltas = self._unit_deltas(new_lines)
         old = self.units()

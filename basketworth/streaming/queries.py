@@ -38,6 +38,18 @@ def line_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parque
     return reader.parquet(source_dir)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (spills to local disk, checkpoints incrementally)
+    unless the session already names a state store provider."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -45,7 +57,12 @@ def _run(query) -> None:
 
 
 def monthly_sales_stream(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
-    """Start the running monthly-sales query; returns the StreamingQuery."""
+    """Start the running monthly-sales query; returns the StreamingQuery.
+
+    The de-duplication state holds every distinct line seen (exact counting
+    of re-sent rows however late), so it lives in RocksDB.
+    """
+    use_rocksdb_state(lines.sparkSession)
     monthly = (lines.where(is_valid_line()).select(*IDENTITY_COLUMNS)
                .dropDuplicates(IDENTITY_COLUMNS)
                .groupBy(month_end(F.col("timestamp")).alias("period_end"))

@@ -44,8 +44,9 @@ def test_resent_batch_and_restart_never_double_count(spark, small_lines, scratch
     store = CustomerSummaryStore(spark, root)
     n = store.last_batch() + 1
     late = small_lines.limit(20).withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 40 DAYS"))
-    attempt_dir = os.path.join(root, "seen", f"n={n:09d}-deadbeef")
-    late.write.parquet(attempt_dir)  # debris of a failed attempt, never committed
+    first_month = late.select(F.date_format(F.min("timestamp"), "yyyy-MM")).first()[0]
+    attempt_dir = os.path.join(root, "seen", f"line_month={first_month}", f"batch={n:09d}-deadbeef")
+    late.drop("loaded_at").write.parquet(attempt_dir)  # debris of a failed attempt, never committed
     store.merge(late, label="resent")
     assert _rows(store.summary()) == expected
 
