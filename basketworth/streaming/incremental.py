@@ -1,29 +1,41 @@
 """Incremental maintenance of per-household summaries from arriving line batches.
 
-A store folder holds, per committed batch ``n``:
-
-* ``seen/line_month=<yyyy-MM>/batch=<n>-<attempt>``: the new distinct valid
-  lines of that batch by line month (the union over committed batches is every line
-  ever counted);
-* ``units/n=<n>-<attempt>``: the full unit state (baskets or household-days) after the batch;
-* ``summary/n=<n>-<attempt>``: the full household summary after the batch;
-* ``_commits/<n>``: the commit marker naming the attempt, written last.
-
-Merging a batch: valid lines of the batch are de-duplicated, anti-joined
-against every committed seen line (re-sent copies never count twice), and
-rolled up to basket deltas; the basket state is merged by key (sums add,
-latest times take the maximum); households touched by the batch are
-recomputed from their baskets and replace their old summary rows.  Only the
-commit marker makes a batch visible, so a batch that failed half way is
-simply redone with a new attempt id -- nothing is double counted and nothing
-already committed is touched.
+A store folder holds:
+
+* ``seen/line_month=<yyyy-MM>/batch=<tag>``: the new distinct valid lines of
+  each batch, by the line's own month (the union over committed batches is
+  every line ever counted);
+* ``units/line_month=<yyyy-MM>/batch=<tag>``: the unit state (baskets, or
+  household-days) of one month as rewritten by batch ``tag``;
+* ``summary/n=<tag>``: the full household summary after the batch;
+* ``_commits/<n>``: the commit marker, written last: attempt, label and the
+  unit months the batch rewrote.
+
+Merging a batch touches only what the batch can change:
+
+1. its valid lines are de-duplicated and anti-joined against the seen lines
+   of the same months only (a re-sent copy carries the original time);
+2. the new lines are rolled up to unit deltas and merged with the current
+   unit state of the months they fall in (plus the month before, for a
+   basket spanning midnight at a month end); only those months get a new
+   version, the others stay as they are;
+3. the household summary is updated from the deltas alone -- counts and
+   sums add, the latest time takes the maximum, the earliest takes the
+   minimum -- except for a household whose earliest basket time moved later
+   (a late line for that basket), which is recomputed from its units.
+
+Only the commit marker makes a batch visible: a batch that failed half way
+is redone under a new attempt id, nothing is double counted and nothing
+committed is touched.  The summary is the one structure rewritten per batch;
+it has one row per household, not per line.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketworth.functions.timeparts import elapsed_days
@@ -33,19 +45,34 @@ from basketworth.sources.lines import IDENTITY_COLUMNS, valid_lines
 SUMMARY_COLUMNS = ["household_key", "time_days", "frequency", "total_sales", "avg_sales"]
 
 
+def _month(col: Column) -> Column:
+    return F.date_format(col, "yyyy-MM")
+
+
+def _previous_month(month: str) -> str:
+    first = dt.date(int(month[:4]), int(month[5:7]), 1)
+    return (first - dt.timedelta(days=1)).strftime("%Y-%m")
+
+
 class HouseholdStore:
     """Stored per-household summary kept current by merging line batches.
 
-    Subclasses define the unit state (``_unit_deltas`` and ``_merge_units``)
-    and how touched households are summarised from their units.
+    Subclasses define the unit state and the summary update:
+    ``UNIT_KEYS``, ``UNIT_TIME`` (the unit column whose month partitions the
+    units), ``SPANS_MONTHS`` (whether a unit can move into the next month),
+    ``_unit_deltas``, ``_merge_units``, ``_summary_update``, ``_summarize``
+    and ``_public``.
     """
 
     UNIT_KEYS: tuple[str, ...] = ()
+    UNIT_TIME = ""
+    SPANS_MONTHS = False
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         jvm = spark.sparkContext._jvm
+        self._jvm = jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -53,8 +80,21 @@ class HouseholdStore:
     def _commit_dir(self):
         return self._Path(_join(self.root, "_commits"))
 
-    def commits(self) -> dict[int, str]:
-        """Committed batch number -> attempt folder suffix."""
+    def _read_lines(self, path) -> list[str]:
+        stream = self._fs.open(path)
+        try:
+            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream))
+            lines = []
+            while True:
+                line = reader.readLine()
+                if line is None:
+                    return lines
+                lines.append(line)
+        finally:
+            stream.close()
+
+    def commits(self) -> dict[int, tuple[str, str, list[str]]]:
+        """Committed batch number -> (attempt, label, unit months rewritten)."""
         d = self._commit_dir()
         if not self._fs.exists(d):
             return {}
@@ -62,73 +102,84 @@ class HouseholdStore:
         for st in self._fs.listStatus(d):
             name = st.getPath().getName()
             if name.isdigit():
-                stream = self._fs.open(st.getPath())
-                try:
-                    reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                        self.spark.sparkContext._jvm.java.io.InputStreamReader(stream))
-                    out[int(name)] = reader.readLine()
-                finally:
-                    stream.close()
+                attempt, label, months = (self._read_lines(st.getPath()) + ["", "", ""])[:3]
+                out[int(name)] = (attempt, label, [m for m in months.split(",") if m])
         return out
 
-    def _commit(self, n: int, attempt: str, label: str) -> None:
+    def _commit(self, n: int, attempt: str, label: str, months: list[str]) -> None:
         self._fs.mkdirs(self._commit_dir())
         out = self._fs.create(self._Path(self._commit_dir(), str(n)), False)
         try:
-            out.write(bytearray(f"{attempt}\n{label}\n".encode()))
+            out.write(bytearray(f"{attempt}\n{label}\n{','.join(sorted(months))}\n".encode()))
         finally:
             out.close()
 
     def labels(self) -> list[str]:
         """Labels (for example load dates) of the committed batches, in order."""
-        d = self._commit_dir()
-        if not self._fs.exists(d):
-            return []
-        labels = []
-        for n in sorted(self.commits()):
-            stream = self._fs.open(self._Path(d, str(n)))
-            try:
-                reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                    self.spark.sparkContext._jvm.java.io.InputStreamReader(stream))
-                reader.readLine()
-                labels.append(reader.readLine())
-            finally:
-                stream.close()
-        return labels
-
-    def _part(self, kind: str, n: int, attempt: str) -> str:
-        return _join(_join(self.root, kind), f"n={n:09d}-{attempt}")
-
-    # -- reads --------------------------------------------------------
+        c = self.commits()
+        return [c[n][1] for n in sorted(c)]
+
     def last_batch(self) -> int | None:
         c = self.commits()
         return max(c) if c else None
 
-    def summary(self) -> DataFrame | None:
-        n = self.last_batch()
-        if n is None:
-            return None
-        return self.spark.read.parquet(self._part("summary", n, self.commits()[n]))
+    @staticmethod
+    def _tag(n: int, attempt: str) -> str:
+        return f"{n:09d}-{attempt}"
+
+    def _exists(self, path: str) -> bool:
+        return self._fs.exists(self._Path(path))
 
-    def units(self) -> DataFrame | None:
+    # -- summary ------------------------------------------------------
+    def _summary_path(self, tag: str) -> str:
+        return _join(_join(self.root, "summary"), f"n={tag}")
+
+    def summary_state(self) -> DataFrame | None:
         n = self.last_batch()
         if n is None:
             return None
-        return self.spark.read.parquet(self._part("units", n, self.commits()[n]))
+        return self.spark.read.parquet(self._summary_path(self._tag(n, self.commits()[n][0])))
 
+    def summary(self) -> DataFrame | None:
+        state = self.summary_state()
+        return None if state is None else self._public(state)
+
+    # -- units --------------------------------------------------------
+    def _units_root(self) -> str:
+        return _join(self.root, "units")
+
+    def _unit_paths(self, months: set[str] | None = None, pending: tuple[str, set[str]] | None = None) -> list[str]:
+        current: dict[str, str] = {}
+        c = self.commits()
+        for n in sorted(c):
+            for m in c[n][2]:
+                current[m] = self._tag(n, c[n][0])
+        if pending is not None:
+            tag, pending_months = pending
+            for m in pending_months:
+                current[m] = tag
+        paths = []
+        for m, tag in sorted(current.items()):
+            if months is not None and m not in months:
+                continue
+            path = _join(_join(self._units_root(), f"line_month={m}"), f"batch={tag}")
+            if self._exists(path):
+                paths.append(path)
+        return paths
+
+    def units(self, months: set[str] | None = None, pending=None) -> DataFrame | None:
+        """Current unit state (of ``months`` only, when given)."""
+        paths = self._unit_paths(months, pending)
+        return self.spark.read.parquet(*paths) if paths else None
+
+    # -- seen lines ---------------------------------------------------
     def _seen_root(self) -> str:
         return _join(self.root, "seen")
 
     def seen_lines(self, months: list | None = None) -> DataFrame | None:
-        """Committed seen lines, optionally only those timed in ``months`` (yyyy-MM).
-
-        Seen lines are stored partitioned by the line's own month and then by
-        committing batch, so a batch's duplicate check reads only the month
-        partitions it can collide with (a re-sent copy carries the original
-        time) and never the whole history.
-        """
-        batches = [f"{n:09d}-{a}" for n, a in self.commits().items()]
-        if not batches or not self._fs.exists(self._Path(self._seen_root())):
+        """Committed seen lines, optionally only those timed in ``months`` (yyyy-MM)."""
+        batches = [self._tag(n, v[0]) for n, v in self.commits().items()]
+        if not batches or not self._exists(self._seen_root()):
             return None
         seen = self.spark.read.option("basePath", self._seen_root()).parquet(self._seen_root())
         seen = seen.where(F.col("batch").cast("string").isin(batches))
@@ -149,35 +200,52 @@ class HouseholdStore:
         if n in committed:
             return n
         attempt = uuid.uuid4().hex[:8]
+        tag = self._tag(n, attempt)
+
         fresh = valid_lines(batch_lines).select(*IDENTITY_COLUMNS)
         # distinct line months of the batch: bounded by the calendar, not by rows
-        dates = [r[0] for r in fresh.select(F.date_format("timestamp", "yyyy-MM")).distinct().collect()]
-        seen = self.seen_lines(dates)
+        months = sorted(r[0] for r in fresh.select(_month(F.col("timestamp"))).distinct().collect())
+        seen = self.seen_lines(months)
         if seen is not None:
             cond = [fresh[c].eqNullSafe(seen[c]) for c in IDENTITY_COLUMNS]
             fresh = fresh.join(seen, cond, "left_anti")
-        batch_tag = f"{n:09d}-{attempt}"
-        (fresh.withColumn("line_month", F.date_format("timestamp", "yyyy-MM"))
-         .withColumn("batch", F.lit(batch_tag))
-         .write.mode("append").partitionBy("line_month", "batch").parquet(self._seen_root()))
+        if months:
+            (fresh.withColumn("line_month", _month(F.col("timestamp"))).withColumn("batch", F.lit(tag))
+             .write.mode("append").partitionBy("line_month", "batch").parquet(self._seen_root()))
         new_lines = (self.spark.read.option("basePath", self._seen_root()).parquet(self._seen_root())
-                     .where(F.col("batch").cast("string") == batch_tag).drop("batch", "line_month")
-                     .select(*IDENTITY_COLUMNS)) if dates else fresh.limit(0)
+                     .where(F.col("batch").cast("string") == tag).drop("batch", "line_month")
+                     .select(*IDENTITY_COLUMNS)) if months else fresh.limit(0)
 
         deltas = self._unit_deltas(new_lines)
-        old = self.units()
-        units = deltas if old is None else self._merge_units(old, deltas)
-        units_path = self._part("units", n, attempt)
-        units.write.parquet(units_path)
-        units = self.spark.read.parquet(units_path)
-
-        touched = new_lines.select("household_key").distinct()
-        recomputed = self._summarize(units.join(touched, "household_key", "left_semi"))
-        old_summary = self.summary()
-        summary = recomputed if old_summary is None else (
-            old_summary.join(touched, "household_key", "left_anti").unionByName(recomputed))
-        summary.write.parquet(self._part("summary", n, attempt))
-        self._commit(n, attempt, label)
+        read_months = set(months)
+        if self.SPANS_MONTHS:
+            read_months |= {_previous_month(m) for m in months}
+        merged = self._merge_units(self.units(read_months), deltas).cache()
+        unit_cols = [c for c in merged.columns if not c.startswith("_")]
+        if read_months:
+            (merged.select(*unit_cols).withColumn("line_month", _month(F.col(self.UNIT_TIME)))
+             .withColumn("batch", F.lit(tag))
+             .write.mode("append").partitionBy("line_month", "batch").parquet(self._units_root()))
+
+        old_summary = self.summary_state()
+        touched_rows = merged.where(F.col("_touched"))
+        updated = self._summary_update(old_summary, touched_rows).cache()
+        state_cols = [c for c in updated.columns if not c.startswith("_")]
+        flagged = updated.where(F.col("_recompute")).select("household_key")
+        if flagged.limit(1).count() > 0:
+            units_now = self.units(pending=(tag, read_months))
+            redo = self._summarize(units_now.join(flagged, "household_key", "left_semi"))
+            updated = updated.where(~F.col("_recompute")).select(*state_cols).unionByName(redo.select(*state_cols))
+        else:
+            updated = updated.select(*state_cols)
+        if old_summary is None:
+            summary = updated
+        else:
+            touched = touched_rows.select("household_key").distinct()
+            summary = old_summary.join(touched, "household_key", "left_anti").unionByName(updated)
+        summary.write.parquet(self._summary_path(tag))
+        self._commit(n, attempt, label, sorted(read_months))
+        merged.unpersist()
         return n
 
 
@@ -185,51 +253,123 @@ class CustomerSummaryStore(HouseholdStore):
     """Customer summary (span, basket count, total and mean basket value) over basket units."""
 
     UNIT_KEYS = ("household_key", "basket_id")
+    UNIT_TIME = "timestamp"
+    SPANS_MONTHS = True
 
     def _unit_deltas(self, new_lines: DataFrame) -> DataFrame:
         return new_lines.groupBy(*self.UNIT_KEYS).agg(
-            F.sum("sales_value").alias("total_sales_basket"), F.max("timestamp").alias("timestamp"))
-
-    def _merge_units(self, old: DataFrame, deltas: DataFrame) -> DataFrame:
-        d = deltas.select(*self.UNIT_KEYS, F.col("total_sales_basket").alias("d_total"),
-                          F.col("timestamp").alias("d_ts"))
-        merged = old.join(d, list(self.UNIT_KEYS), "full")
-        return merged.select(
+            F.sum("sales_value").alias("d_total"), F.max("timestamp").alias("d_ts"))
+
+    def _merge_units(self, old: DataFrame | None, deltas: DataFrame) -> DataFrame:
+        if old is None:
+            return deltas.select(*self.UNIT_KEYS, F.col("d_total").alias("total_sales_basket"),
+                                 F.col("d_ts").alias("timestamp"), F.lit(True).alias("_touched"),
+                                 F.lit(True).alias("_new"), F.lit(None).cast("timestamp_ntz").alias("_old_ts"),
+                                 F.col("d_total").alias("_delta"))
+        o = old.select(*self.UNIT_KEYS, F.col("total_sales_basket").alias("o_total"),
+                       F.col("timestamp").alias("o_ts"))
+        m = o.join(deltas, list(self.UNIT_KEYS), "full")
+        return m.select(
             *self.UNIT_KEYS,
-            (F.coalesce("total_sales_basket", F.lit(0.0)) + F.coalesce("d_total", F.lit(0.0)))
-            .alias("total_sales_basket"),
-            F.greatest("timestamp", "d_ts").alias("timestamp"))
+            (F.coalesce("o_total", F.lit(0.0)) + F.coalesce("d_total", F.lit(0.0))).alias("total_sales_basket"),
+            F.greatest("o_ts", "d_ts").alias("timestamp"),
+            F.col("d_ts").isNotNull().alias("_touched"),
+            F.col("o_ts").isNull().alias("_new"),
+            F.col("o_ts").alias("_old_ts"),
+            F.coalesce("d_total", F.lit(0.0)).alias("_delta"))
+
+    def _summary_update(self, old_summary: DataFrame | None, touched: DataFrame) -> DataFrame:
+        moved = (~F.col("_new")) & (F.col("timestamp") > F.col("_old_ts"))
+        per = touched.groupBy("household_key").agg(
+            F.count(F.when(F.col("_new"), F.lit(1))).alias("d_freq"),
+            F.sum("_delta").alias("d_total"),
+            F.min(F.when(F.col("_new"), F.col("timestamp"))).alias("new_min"),
+            F.max("timestamp").alias("new_max"),
+            F.min(F.when(moved, F.col("_old_ts"))).alias("moved_min"))
+        if old_summary is None:
+            old_summary = self.spark.createDataFrame(
+                [], "household_key bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, frequency bigint, "
+                    "total_sales double")
+        j = per.join(old_summary, "household_key", "left")
+        return j.select(
+            "household_key",
+            F.least("first_ts", "new_min").alias("first_ts"),
+            F.greatest("last_ts", "new_max").alias("last_ts"),
+            (F.coalesce("frequency", F.lit(0)) + F.col("d_freq")).cast("bigint").alias("frequency"),
+            (F.coalesce("total_sales", F.lit(0.0)) + F.col("d_total")).alias("total_sales"),
+            (F.col("moved_min").isNotNull() & F.col("first_ts").isNotNull()
+             & (F.col("moved_min") <= F.col("first_ts"))).alias("_recompute"))
 
     def _summarize(self, units: DataFrame) -> DataFrame:
-        return (units.groupBy("household_key").agg(
-            elapsed_days(F.min("timestamp"), F.max("timestamp")).alias("time_days"),
-            F.count(F.lit(1)).alias("frequency"),
-            F.sum("total_sales_basket").alias("total_sales"))
-            .withColumn("avg_sales", F.col("total_sales") / F.col("frequency"))
-            .select(*SUMMARY_COLUMNS))
+        return units.groupBy("household_key").agg(
+            F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"),
+            F.count(F.lit(1)).alias("frequency"), F.sum("total_sales_basket").alias("total_sales"))
+
+    def _public(self, state: DataFrame) -> DataFrame:
+        return state.select(
+            "household_key", elapsed_days(F.col("first_ts"), F.col("last_ts")).alias("time_days"),
+            "frequency", "total_sales", (F.col("total_sales") / F.col("frequency")).alias("avg_sales"))
 
 
 class RfmStore(HouseholdStore):
     """RFM inputs over household-day units; T is derived at read time from the latest date."""
 
     UNIT_KEYS = ("household_key", "day")
+    UNIT_TIME = "day"
+    SPANS_MONTHS = False
 
     def _unit_deltas(self, new_lines: DataFrame) -> DataFrame:
         return new_lines.groupBy("household_key", F.to_date("timestamp").alias("day")).agg(
-            F.sum("sales_value").alias("day_total"))
-
-    def _merge_units(self, old: DataFrame, deltas: DataFrame) -> DataFrame:
-        d = deltas.select(*self.UNIT_KEYS, F.col("day_total").alias("d_total"))
-        return old.join(d, list(self.UNIT_KEYS), "full").select(
+            F.sum("sales_value").alias("d_total"))
+
+    def _merge_units(self, old: DataFrame | None, deltas: DataFrame) -> DataFrame:
+        if old is None:
+            return deltas.select(*self.UNIT_KEYS, F.col("d_total").alias("day_total"),
+                                 F.lit(True).alias("_touched"), F.lit(True).alias("_new"),
+                                 F.col("d_total").alias("_delta"))
+        o = old.select(*self.UNIT_KEYS, F.col("day_total").alias("o_total"))
+        m = o.join(deltas, list(self.UNIT_KEYS), "full")
+        return m.select(
             *self.UNIT_KEYS,
-            (F.coalesce("day_total", F.lit(0.0)) + F.coalesce("d_total", F.lit(0.0))).alias("day_total"))
+            (F.coalesce("o_total", F.lit(0.0)) + F.coalesce("d_total", F.lit(0.0))).alias("day_total"),
+            F.col("d_total").isNotNull().alias("_touched"),
+            F.col("o_total").isNull().alias("_new"),
+            F.coalesce("d_total", F.lit(0.0)).alias("_delta"))
+
+    def _summary_update(self, old_summary: DataFrame | None, touched: DataFrame) -> DataFrame:
+        if old_summary is None:
+            old_summary = self.spark.createDataFrame(
+                [], "household_key bigint, days bigint, first_day date, latest_day date, total double, "
+                    "first_total double")
+        rows = touched.join(old_summary.select("household_key", F.col("first_day").alias("o_first")),
+                            "household_key", "left")
+        per = rows.groupBy("household_key").agg(
+            F.count(F.when(F.col("_new"), F.lit(1))).alias("d_days"),
+            F.sum("_delta").alias("d_total"),
+            F.min(F.when(F.col("_new"), F.col("day"))).alias("new_min_day"),
+            F.min_by("day_total", F.when(F.col("_new"), F.col("day"))).alias("new_min_total"),
+            F.max("day").alias("new_max_day"),
+            F.sum(F.when(F.col("day") == F.col("o_first"), F.col("_delta"))).alias("d_first"))
+        j = per.join(old_summary, "household_key", "left")
+        earlier = F.col("first_day").isNull() | (F.col("new_min_day") < F.col("first_day"))
+        return j.select(
+            "household_key",
+            (F.coalesce("days", F.lit(0)) + F.col("d_days")).cast("bigint").alias("days"),
+            F.least("first_day", "new_min_day").alias("first_day"),
+            F.greatest("latest_day", "new_max_day").alias("latest_day"),
+            (F.coalesce("total", F.lit(0.0)) + F.col("d_total")).alias("total"),
+            F.when(earlier, F.col("new_min_total"))
+            .otherwise(F.col("first_total") + F.coalesce("d_first", F.lit(0.0))).alias("first_total"),
+            F.lit(False).alias("_recompute"))
 
     def _summarize(self, units: DataFrame) -> DataFrame:
-        per = units.groupBy("household_key").agg(
+        return units.groupBy("household_key").agg(
             F.count(F.lit(1)).alias("days"), F.min("day").alias("first_day"), F.max("day").alias("latest_day"),
             F.sum("day_total").alias("total"), F.min_by("day_total", "day").alias("first_total"))
+
+    def _public(self, state: DataFrame) -> DataFrame:
         x = F.col("days") - F.lit(1)
-        return per.select(
+        return state.select(
             "household_key", x.cast("bigint").alias("frequency"),
             F.datediff("latest_day", "first_day").cast("bigint").alias("recency"),
             "first_day", "latest_day",
@@ -260,13 +400,12 @@ def upsert_by_load_date(spark: SparkSession, lines: DataFrame, store_root: str,
     done = set(store.labels())
     dates = [r["d"].isoformat() for r in lines.select(F.to_date("loaded_at").alias("d")).distinct()
              .orderBy("d").collect()]
-    pending = [d_ for d_ in dates if d_ not in done and not any(x.startswith("through ") and d_ <= x[8:]
-                                                                for x in done)]
+    through = [x[8:] for x in done if x.startswith("through ")]
+    pending = [d_ for d_ in dates if d_ not in done and not any(d_ <= t for t in through)]
     if daily_batches is not None and len(pending) > daily_batches:
         backfill = pending[:-daily_batches] if daily_batches else pending
-        through = backfill[-1]
-        store.merge(lines.where(F.to_date("loaded_at") <= F.lit(through).cast("date")),
-                    label=f"through {through}")
+        last = backfill[-1]
+        store.merge(lines.where(F.to_date("loaded_at") <= F.lit(last).cast("date")), label=f"through {last}")
         pending = pending[len(backfill):]
     for day in pending:
         store.merge(lines.where(F.to_date("loaded_at") == F.lit(day).cast("date")), label=day)

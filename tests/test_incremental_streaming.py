@@ -87,3 +87,23 @@ def test_streaming_monthly_sales_counts_late_rows(spark, small_lines, scratch_di
     assert got.keys() == want.keys()
     for k in want:
         assert got[k] == pytest.approx(want[k])
+
+
+def test_late_line_moving_the_first_basket_is_recomputed(spark, scratch_dir):
+    from basketworth.streaming.incremental import RfmStore
+    from fixtures import edge_lines, ts
+
+    base = edge_lines(spark)
+    later = dt.datetime(2020, 9, 1)
+    # a later line of household 2's first basket, and a new earliest day for household 5
+    extra = spark.createDataFrame(
+        [(2, 201, ts("2020-01-20 09:30:00"), 1.5, "MILK", 11, 1, 7, later),
+         (5, 500, ts("2019-12-31 10:00:00"), 4.0, "BREAD", 12, 1, 7, later)], base.schema)
+    store = CustomerSummaryStore(spark, os.path.join(scratch_dir, "cs"))
+    store.merge(base)
+    store.merge(extra)
+    assert _rows(store.summary()) == _rows(d.customer_summary(base.unionByName(extra)))
+    rstore = RfmStore(spark, os.path.join(scratch_dir, "rfm"))
+    rstore.merge(base)
+    rstore.merge(extra)
+    assert _rows(rstore.rfm()) == _rows(rfm.rfm_summary(base.unionByName(extra)))
