@@ -22,7 +22,7 @@ count; "churned" customers are those with at most ``churn_threshold`` baskets.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketworth.functions.timeparts import elapsed_days, month_end, month_label
@@ -212,3 +212,39 @@ def approx_cohort_sizes(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     firsts = valid_rows(lines).groupBy("household_key").agg(F.min("timestamp").alias("first_ts"))
     return (firsts.groupBy(month_label(F.col("first_ts")).alias("start_month"))
             .agg(F.approx_count_distinct("household_key", rsd).alias("approx_households")))
+
+
+def cohort_retention_curve(lines: DataFrame) -> DataFrame:
+    """Share of each acquisition cohort that buys again N months after joining.
+
+    One row per (cohort month, months since acquisition) from 0 up to the
+    last month in the data, months without a returning household included
+    with 0.  A household counts once per calendar month however many lines
+    or baskets it has, so duplicates and re-sent rows change nothing.
+
+    The line-level step is a distinct (household, month) roll-up with map-side
+    partial aggregation, so a shared card holding a third of all lines ships
+    at most one row per partition and month.  The first month is a window over
+    those pairs (a household has at most one row per month of history); the
+    rest, including the last month of the data, works on the small table of
+    one row per (cohort, offset), so the lines are scanned once.
+    """
+    months = (valid_rows(lines)
+              .select("household_key", F.trunc("timestamp", "MM").alias("month"))
+              .distinct())
+    offsets = (months
+               .withColumn("start", F.min("month").over(Window.partitionBy("household_key")))
+               .select("start", F.months_between("month", "start").cast("int").alias("months_since")))
+    active = offsets.groupBy("start", "months_since").agg(F.count(F.lit(1)).alias("active_households"))
+    last_month = active.agg(F.max(F.add_months("start", "months_since")).alias("last_month"))
+    curve = (active.where(F.col("months_since") == 0)
+             .select("start", F.col("active_households").alias("cohort_size"))
+             .crossJoin(F.broadcast(last_month))
+             .select("start", "cohort_size",
+                     F.explode(F.sequence(F.lit(0), F.months_between("last_month", "start").cast("int")))
+                     .alias("months_since")))
+    return (curve.join(active, ["start", "months_since"], "left")
+            .select(month_label(F.col("start")).alias("start_month"), "months_since", "cohort_size",
+                    F.coalesce("active_households", F.lit(0)).cast("bigint").alias("active_households"),
+                    (F.coalesce("active_households", F.lit(0)) / F.col("cohort_size"))
+                    .alias("retention_rate")))

@@ -86,6 +86,11 @@ def approx_cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.approx_cohort_sizes(_lines(spark, data_dir))
 
 
+
+def cohort_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each acquisition cohort buying again N months after joining."""
+    return d.cohort_retention_curve(_lines(spark, data_dir))
+
 _BASKETS_CTE = f"""{VALID_LINES_CTE},
 baskets AS (
     SELECT household_key, basket_id, SUM(sales_value) AS total_sales_basket,
@@ -164,3 +169,18 @@ LINE_DEDUP_SQL = """SELECT household_key, basket_id, "timestamp", sales_value, c
 FROM basket_lines
 GROUP BY household_key, basket_id, "timestamp", sales_value, commodity_desc,
          product_id, quantity, store_id"""
+
+COHORT_RETENTION_CURVE_SQL = f"""WITH {VALID_LINES_CTE},
+months AS (SELECT DISTINCT household_key, CAST(date_trunc('month', "timestamp") AS DATE) AS month FROM valid),
+firsts AS (SELECT household_key, MIN(month) AS start FROM months GROUP BY household_key),
+active AS (SELECT f.start, date_diff('month', f.start, m.month) AS months_since,
+                  COUNT(*) AS active_households
+           FROM months m JOIN firsts f USING (household_key) GROUP BY 1, 2),
+sizes AS (SELECT start, active_households AS cohort_size FROM active WHERE months_since = 0),
+curve AS (SELECT s.start, s.cohort_size,
+                 UNNEST(generate_series(0, date_diff('month', s.start, l.last_month))) AS months_since
+          FROM sizes s, (SELECT MAX(month) AS last_month FROM months) l)
+SELECT strftime(c.start, '%Y-%m') AS start_month, CAST(c.months_since AS INTEGER) AS months_since,
+       c.cohort_size, COALESCE(a.active_households, 0) AS active_households,
+       COALESCE(a.active_households, 0) / c.cohort_size AS retention_rate
+FROM curve c LEFT JOIN active a ON a.start = c.start AND a.months_since = c.months_since"""

@@ -75,3 +75,19 @@ def test_empty_table(spark):
     assert d.customer_summary(empty).count() == 0
     assert d.cohort_clv(empty).count() == 0
     assert d.monthly_sales(empty).count() == 0
+
+
+def test_cohort_retention_curve_edge(spark):
+    loaded_later = dt.datetime(2020, 8, 1)
+    resent = [(1, 104, ts("2020-04-01 12:00:00"), 7.0, "MILK", 11, 1, 7, loaded_later)]
+    got = {(r["start_month"], r["months_since"]): (r["cohort_size"], r["active_households"],
+                                                   r["retention_rate"])
+           for r in d.cohort_retention_curve(edge_lines(spark, resent)).collect()}
+    # Cohort 2020-01 holds households 1, 2 and 5; only household 1 returns (March, April).
+    assert [got[("2020-01", k)][1] for k in range(6)] == [3, 0, 1, 1, 0, 0]
+    assert got[("2020-01", 2)][2] == pytest.approx(1 / 3)
+    # Household 3 joins in March and returns in May; household 4 joins in the last month.
+    assert [got[("2020-03", k)][1] for k in range(4)] == [1, 0, 1, 0]
+    assert got[("2020-06", 0)] == (1, 1, 1.0)
+    assert len(got) == 6 + 4 + 1
+    assert d.cohort_retention_curve(edge_lines(spark).limit(0)).count() == 0

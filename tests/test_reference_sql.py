@@ -17,6 +17,7 @@ CASES = [
     (descriptive.monthly_sales, descriptive.MONTHLY_SALES_SQL),
     (descriptive.total_sales, descriptive.TOTAL_SALES_SQL),
     (descriptive.line_dedup, descriptive.LINE_DEDUP_SQL),
+    (descriptive.cohort_retention_curve, descriptive.COHORT_RETENTION_CURVE_SQL),
     (probabilistic.rfm_summary, probabilistic.RFM_SUMMARY_SQL),
     (probabilistic.eligible_customers, probabilistic.ELIGIBLE_CUSTOMERS_SQL),
     (probabilistic.nonpositive_monetary, probabilistic.NONPOSITIVE_MONETARY_SQL),
