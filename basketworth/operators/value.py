@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from basketworth.functions.timeparts import month_label
 from basketworth.models import bgnbd, gamma_gamma
+from basketworth.operators.ranking import global_rank
 from basketworth.operators.rfm import RFM_COLUMNS
 
 # Parameter sets used to score at fixed, known values (BG/NBD r, alpha in days,
@@ -22,6 +23,8 @@ MARGIN = 0.15
 CLV_MONTHS = 3
 DAYS_PER_MONTH = 30
 MONTHLY_DISCOUNT = 0.01
+ALIVE_THRESHOLD = 0.5
+VALUE_BANDS = 4
 
 
 def _x() -> Column:
@@ -105,3 +108,33 @@ def cohort_predicted_clv(rfm_with_first_day: DataFrame, bg_params=FIXED_BGNBD,
 
 def rfm_columns(df: DataFrame) -> list[str]:
     return [c for c in RFM_COLUMNS if c in df.columns]
+
+
+def value_segments(rfm: DataFrame, bg_params=FIXED_BGNBD, gg_params=FIXED_GAMMA_GAMMA,
+                   alive_threshold: float = ALIVE_THRESHOLD, bands: int = VALUE_BANDS) -> DataFrame:
+    """Targeting segments from predicted three-month value and probability alive.
+
+    ``value_band`` 1 holds the highest-value ``1/bands`` of households (exact
+    equal-count bands of the rank by predicted CLV, ties broken by household
+    key); ``alive_band`` is ``active`` at or above ``alive_threshold``,
+    otherwise ``at_risk``; ``segment`` names the pair, e.g. ``v1_at_risk`` for
+    valuable households that are slipping away.
+
+    Scores are row-wise projections; the rank is a range-partitioned global
+    rank (no single-task window) and the household count is a one-row
+    broadcast scalar.
+    """
+    scored = with_probability_alive(discounted_clv(rfm, bg_params, gg_params), bg_params).select(
+        "household_key", "probability_alive", "predicted_clv_3mo")
+    ranked = global_rank(scored, [F.col("predicted_clv_3mo").desc(), F.col("household_key").asc()],
+                         name="value_rank")
+    households = scored.agg(F.count(F.lit(1)).alias("_households"))
+    band = (F.floor((F.col("value_rank") - F.lit(1)) * F.lit(bands) / F.col("_households"))
+            + F.lit(1)).cast("int")
+    alive = F.when(F.col("probability_alive") >= F.lit(alive_threshold), F.lit("active")).otherwise(
+        F.lit("at_risk"))
+    return (ranked.crossJoin(F.broadcast(households))
+            .select("household_key", "probability_alive", "predicted_clv_3mo", "value_rank",
+                    band.alias("value_band"), alive.alias("alive_band"))
+            .withColumn("segment", F.concat(F.lit("v"), F.col("value_band").cast("string"), F.lit("_"),
+                                            F.col("alive_band"))))

@@ -75,6 +75,10 @@ def predicted_profit(spark: SparkSession, data_dir: str) -> DataFrame:
         "household_key", "predicted_clv_3mo", "predicted_profit_3mo")
 
 
+def customer_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible households banded by predicted three-month CLV and probability alive."""
+    return value.value_segments(_eligible(spark, data_dir))
+
 def cohort_predicted_clv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-based three-month value per acquisition cohort."""
     return value.cohort_predicted_clv(_rfm(spark, data_dir, keep_first_day=True))
@@ -255,3 +259,18 @@ def gamma_gamma_parameter_recovery(spark: SparkSession, data_dir: str) -> DataFr
     sample = simulate.gamma_gamma_sample(_eligible(spark, data_dir), RECOVERY_GAMMA_GAMMA)
     model = gamma_gamma.fit_gamma_gamma(sample, penalizer=0.0)
     return _recovery_frame(spark, gamma_gamma.PARAMETERS, RECOVERY_GAMMA_GAMMA, model.params)
+
+CUSTOMER_VALUE_SEGMENTS_SQL = f"""WITH {_CLV_CTE},
+scored AS (SELECT c.household_key, {_P_ALIVE.format(x='c.frequency', T='c."T"', tx='c.recency')}
+                    AS probability_alive,
+                  c.predicted_clv_3mo
+           FROM clv c),
+ranked AS (SELECT *, ROW_NUMBER() OVER (ORDER BY predicted_clv_3mo DESC, household_key) AS value_rank,
+                  COUNT(*) OVER () AS households
+           FROM scored)
+SELECT household_key, probability_alive, predicted_clv_3mo, value_rank,
+       CAST(floor((value_rank - 1) * 4 / households) + 1 AS INTEGER) AS value_band,
+       CASE WHEN probability_alive >= 0.5 THEN 'active' ELSE 'at_risk' END AS alive_band,
+       'v' || CAST(floor((value_rank - 1) * 4 / households) + 1 AS INTEGER) || '_'
+         || CASE WHEN probability_alive >= 0.5 THEN 'active' ELSE 'at_risk' END AS segment
+FROM ranked"""

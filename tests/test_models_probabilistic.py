@@ -109,3 +109,27 @@ def test_parameter_recovery_without_penalty(spark):
     assert model.converged
     for est, true in zip(model.params, (0.243, 4.414, 0.793, 2.426)):
         assert est == pytest.approx(true, rel=0.3)
+
+
+def test_value_segments_match_brute_force_banding(spark):
+    from basketworth.operators import value
+    rows = [(k, 3, 100, 400, 20.0) for k in (7, 3, 5)]                  # three tied households
+    rows += [(10 + k, k % 9 + 1, 30 * (k % 11), 360, 5.0 + k) for k in range(20)]
+    rows += [(40, 0, 0, 200, 0.0), (41, 12, 10, 500, 80.0)]             # one-time buyer; long silent buyer
+    rfm = spark.createDataFrame(rows, "household_key bigint, frequency bigint, recency bigint, T bigint, "
+                                      "monetary_value double")
+    got = value.value_segments(rfm).toPandas().set_index("household_key").sort_index()
+    scored = (value.with_probability_alive(value.discounted_clv(rfm)).toPandas()
+              .set_index("household_key").sort_index())
+    order = sorted(scored.index, key=lambda k: (-scored.loc[k, "predicted_clv_3mo"], k))
+    n = len(order)
+    for position, key in enumerate(order):
+        row = got.loc[key]
+        assert row["value_rank"] == position + 1
+        assert row["value_band"] == position * 4 // n + 1
+        alive = "active" if scored.loc[key, "probability_alive"] >= 0.5 else "at_risk"
+        assert row["alive_band"] == alive
+        assert row["segment"] == f"v{position * 4 // n + 1}_{alive}"
+    assert got["value_band"].value_counts().sort_index().tolist() == [7, 6, 6, 6]
+    assert [got.loc[k, "value_rank"] for k in (3, 5, 7)] == sorted(got.loc[k, "value_rank"] for k in (3, 5, 7))
+    assert got.loc[40, "alive_band"] == "active" and got.loc[41, "alive_band"] == "at_risk"

@@ -29,6 +29,7 @@ CASES = [
     (probabilistic.discounted_clv, probabilistic.DISCOUNTED_CLV_SQL),
     (probabilistic.predicted_profit, probabilistic.PREDICTED_PROFIT_SQL),
     (probabilistic.cohort_predicted_clv, probabilistic.COHORT_PREDICTED_CLV_SQL),
+    (probabilistic.customer_value_segments, probabilistic.CUSTOMER_VALUE_SEGMENTS_SQL),
     (probabilistic.bgnbd_objective, probabilistic.BGNBD_OBJECTIVE_SQL),
     (probabilistic.gamma_gamma_objective, probabilistic.GAMMA_GAMMA_OBJECTIVE_SQL),
     (predictive.temporal_split, predictive.TEMPORAL_SPLIT_SQL),
