@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from struct import pack
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,11 @@ PIECES = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bi
 SCHEMA = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 CACHED_WORDS = 700_000
+#: The characters by which the model knows bytes: printable ones stand for themselves, all others follow from 256 on.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_NAMES = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+#: Marks that often end a word.
+ENDINGS = frozenset(".,!?;:")
 SPECIAL = ("<|startoftext|>", "<|endoftext|>")
 #: Characters that Python's split() takes for white space, but the tokenizer does not.
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
@@ -48,14 +55,32 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
 
     def _ids(self, text: str) -> bytes:
-        return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return pack(f"<{len(ids := self.tokenizer.encode(text, add_special_tokens=False).ids)}I", *ids)
+
+    def _letters(self, word: str) -> bytes:
+        """Ids of small letters, for which the tokenizer's model needs none of the steps before it."""
+        if not word.isascii():
+            if not is_normalized("NFC", word):
+                return self._ids(word)
+            word = word.encode().decode("latin-1").translate(BYTE_NAMES)
+        tokens = self.model.tokenize(word)
+        return pack(f"<{len(tokens)}I", *[t.id for t in tokens])
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        self[word] = ids = self._ids(word)
+        stem, last = (word[:-1], word[-1]) if word[-1] in ENDINGS else (word, "")
+        if last and stem.isalpha():
+            ids = self[stem] + self[last]  # letters and punctuation are encoded apart
+        elif word.isalpha() and "\u03a3" not in word:  # the tokenizer ignores case; only sigma has two small forms
+            lower = word.lower()
+            ids = self._letters(word) if lower == word else self[lower]
+        else:
+            ids = self._ids(word)
+        self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -126,7 +151,7 @@ def _packed(tokenizer: str, end_id: int, length: int, windows: int, shortest: in
     schema = SCHEMA.append(pa.field("part", pa.int64()))
     end = np.asarray([end_id], "<u4").tobytes()
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part = word_ids(tokenizer), TaskContext.get().partitionId()
         held, made, rows = OpenWindows(length, windows, shortest), 0, []
 
@@ -155,7 +180,7 @@ def _packed(tokenizer: str, end_id: int, length: int, windows: int, shortest: in
         emit(rest, -1)
         yield flush()
 
-    return pack
+    return packed
 
 
 def _last_cuts(total: int, length: int) -> list[int]:
