@@ -150,19 +150,20 @@ def log_add_exp(a: Column, b: Column) -> Column:
     return hi + F.log1p(F.exp(lo - hi))
 
 
-def hyp2f1_series(a: Column, b: Column, c: Column, z: Column, max_terms: int = 5000) -> Column:
+def hyp2f1_series(a: Column, b: Column, c: Column, z: Column) -> Column:
     """Gauss hypergeometric 2F1(a, b; c; z) for 0 <= z < 1 by direct summation.
 
     Terms follow u_0 = 1, u_(j+1) = u_j (a+j)(b+j) / ((c+j)(j+1)) z.  The
     number of terms grows as z approaches 1 (about 40 / -ln z beyond the
-    point where the ratio starts to shrink) and is capped at ``max_terms``.
+    point where the ratio starts to shrink), so keep z away from 1 by a
+    transformation where the arguments allow it.
     """
     a, b, c, z = (_lit(v) for v in (a, b, c, z))
     ln_z = F.log(F.greatest(z, F.lit(1e-300)))
     one_minus_z = F.greatest(F.lit(1.0) - z, F.lit(1e-12))
     peak = F.greatest(F.abs(a), F.abs(b)) * z / one_minus_z
     tail = F.lit(40.0) / F.greatest(-ln_z, F.lit(1e-12))
-    n_terms = F.least(F.lit(max_terms), F.ceil(peak + tail) + F.lit(8)).cast("int")
+    n_terms = (F.ceil(peak + tail) + F.lit(8)).cast("int")
     init = F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("total"))
 
     def step(acc: Column, j: Column) -> Column:

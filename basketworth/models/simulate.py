@@ -10,6 +10,7 @@ executor recomputes a partition.  Draws are vectorised over an Arrow batch.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -44,7 +45,11 @@ def normal(keys: np.ndarray, seed: int, stream: int) -> np.ndarray:
     return np.sqrt(-2.0 * np.log(u1)) * np.cos(2.0 * np.pi * u2)
 
 
-def gamma(shape: np.ndarray, keys: np.ndarray, seed: int, stream: int, attempts: int = 64) -> np.ndarray:
+#: Added to the seed of the boost, which so never meets the numbers of an attempt.
+BOOST_SEED = 1_000_003
+
+
+def gamma(shape: np.ndarray, keys: np.ndarray, seed: int, stream: int) -> np.ndarray:
     """Gamma(shape, 1) draws by Marsaglia and Tsang (shape < 1 via the boost U^(1/shape))."""
     shape = np.broadcast_to(np.asarray(shape, float), keys.shape).copy()
     small = shape < 1
@@ -53,7 +58,7 @@ def gamma(shape: np.ndarray, keys: np.ndarray, seed: int, stream: int, attempts:
     c = 1.0 / np.sqrt(9.0 * d)
     out = np.full(keys.shape, np.nan)
     todo = np.ones(keys.shape, bool)
-    for i in range(attempts):
+    for i in count():
         idx = np.nonzero(todo)[0]
         if idx.size == 0:
             break
@@ -66,7 +71,7 @@ def gamma(shape: np.ndarray, keys: np.ndarray, seed: int, stream: int, attempts:
             accept = ok & (np.log(u) < 0.5 * x * x + d[idx] - d[idx] * v + d[idx] * np.log(np.where(ok, v, 1.0)))
         out[idx[accept]] = d[idx][accept] * v[accept]
         todo[idx[accept]] = False
-    boost = uniform(keys, seed, stream + 3 * attempts + 1) ** (1.0 / np.where(small, shape, 1.0))
+    boost = uniform(keys, seed + BOOST_SEED, stream) ** (1.0 / np.where(small, shape, 1.0))
     return np.where(small, out * boost, out)
 
 

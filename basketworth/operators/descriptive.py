@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketworth.functions.money import exact_mean, exact_sum
 from basketworth.functions.timeparts import elapsed_days, month_end, month_label
 from basketworth.sources.lines import valid_lines, valid_rows
 
@@ -43,7 +44,7 @@ def basket_totals(lines: DataFrame, with_first_line: bool = False) -> DataFrame:
     on the same (household, basket) exchange.  ``with_first_line`` adds the
     earliest line time, which the cohort assignment needs.
     """
-    aggs = [F.sum("sales_value").alias("total_sales_basket"),
+    aggs = [exact_sum("sales_value").alias("total_sales_basket"),
             F.max("timestamp").alias("timestamp")]
     if with_first_line:
         aggs += [F.min("timestamp").alias("first_line_ts"), F.count(F.lit(1)).alias("lines")]
@@ -54,7 +55,7 @@ def _customer_aggs() -> list[Column]:
     return [
         elapsed_days(F.min("timestamp"), F.max("timestamp")).alias("time_days"),
         F.count(F.lit(1)).alias("frequency"),
-        F.sum("total_sales_basket").alias("total_sales"),
+        exact_sum("total_sales_basket").alias("total_sales"),
     ]
 
 
@@ -93,7 +94,7 @@ def population_summary_of(customers: DataFrame, by: tuple[str, ...] = (),
     n = F.count(F.lit(1))
     aggs = [
         n.alias(size_name),
-        F.avg("avg_sales").alias("average_sales"),
+        exact_mean("avg_sales").alias("average_sales"),
         F.avg("frequency").alias("average_purchase_freq"),
         (F.lit(1.0) - F.count_if(F.col("frequency") > churn_threshold) / n).alias("churn_rate"),
         F.max("time_days").alias("max_days"),
@@ -158,7 +159,7 @@ def monthly_sales(lines: DataFrame) -> DataFrame:
     monthly totals have one row per month, so the final join is tiny.
     """
     monthly = (valid_lines(lines).groupBy(month_end(F.col("timestamp")).alias("period_end"))
-               .agg(F.sum("sales_value").alias("sales_value")))
+               .agg(exact_sum("sales_value").alias("sales_value")))
     calendar = monthly.agg(F.min("period_end").alias("lo"), F.max("period_end").alias("hi")).select(
         F.explode(F.sequence(F.trunc("lo", "MM"), F.trunc("hi", "MM"),
                              F.expr("INTERVAL 1 MONTH"))).alias("month_start")
@@ -177,12 +178,12 @@ def total_sales(lines: DataFrame) -> DataFrame:
     baskets = basket_totals(lines, with_first_line=True)
     per_household = baskets.groupBy("household_key").agg(
         F.sum("lines").alias("lines"),
-        F.sum("total_sales_basket").alias("total_sales"),
+        exact_sum("total_sales_basket").alias("total_sales"),
         F.min("first_line_ts").alias("first_timestamp"), F.max("timestamp").alias("last_timestamp"))
     totals = per_household.agg(
         F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines"),
         F.count(F.lit(1)).alias("households"),
-        F.sum("total_sales").alias("total_sales"),
+        exact_sum("total_sales").alias("total_sales"),
         F.min("first_timestamp").alias("first_timestamp"),
         F.max("last_timestamp").alias("last_timestamp"))
     distinct_baskets = baskets.groupBy("basket_id").agg(F.count(F.lit(1)).alias("_n")).agg(

@@ -26,6 +26,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketworth.functions.money import exact, exact_sum
 from basketworth.functions.timeparts import days_before, elapsed_days
 from basketworth.sources.lines import CORE_COLUMNS, IDENTITY_COLUMNS, valid_rows
 
@@ -44,15 +45,43 @@ def _dedup_lines(lines: DataFrame) -> DataFrame:
             .repartition("household_key", "timestamp").distinct())
 
 
+def _literal(time: dt.datetime) -> Column:
+    """A time without zone; by way of text, so that no machine's time zone shifts it."""
+    return F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def cutoff_frame(lines: DataFrame, horizon_days: int = HORIZON_DAYS,
                  cutoff: dt.datetime | None = None) -> DataFrame:
     """One row holding the cutoff (latest valid time minus the horizon, unless given)."""
     if cutoff is not None:
         return lines.sparkSession.range(1).select(
-            F.lit(cutoff).cast("timestamp_ntz").alias("cutoff"))
+            _literal(cutoff).alias("cutoff"))
     return valid_rows(lines).agg(days_before(F.max("timestamp"), horizon_days).alias("cutoff"))
 
 
+def history_end(lines: DataFrame, horizon_days: int = HORIZON_DAYS,
+                cutoff: dt.datetime | None = None) -> DataFrame:
+    """One row with the cutoff and the last valid time before it.
+
+    Repeated lines cannot change a maximum, so this needs no shuffle of lines.
+    """
+    cut = cutoff_frame(lines, horizon_days, cutoff)
+    history = valid_rows(lines).select("timestamp").crossJoin(F.broadcast(cut)).where(F.col("timestamp") < F.col("cutoff"))
+    return cut.crossJoin(history.agg(F.max("timestamp").alias("last_history")))
+
+
+def _recent(lines: DataFrame, horizon_days: int, window_days: int) -> DataFrame:
+    """Valid rows in the last days before the cutoff, cut out before anything is shuffled."""
+    cut = cutoff_frame(lines, horizon_days)
+    since = days_before(F.col("cutoff"), window_days)
+    return valid_rows(lines).crossJoin(F.broadcast(cut)).where((F.col("timestamp") >= since) & (F.col("timestamp") < F.col("cutoff")))
+
+
+def _purchase_times(rows: DataFrame, name: str) -> DataFrame:
+    times = rows.select("household_key", "timestamp").distinct()
+    return times.groupBy("household_key").agg(F.count(F.lit(1)).alias(name))
+
+
 def household_activity(lines: DataFrame, horizon_days: int = HORIZON_DAYS,
                        cutoff: dt.datetime | None = None, dedupe: bool = True) -> DataFrame:
     """Per household: history and holdout aggregates around the cutoff.
@@ -65,19 +94,15 @@ def household_activity(lines: DataFrame, horizon_days: int = HORIZON_DAYS,
     source = lines
     if cutoff is not None:
         # Lines after the holdout window never matter; a literal bound prunes the scan.
-        source = lines.where(F.col("timestamp") <= F.lit(cutoff + dt.timedelta(days=horizon_days))
-                             .cast("timestamp_ntz"))
+        source = lines.where(F.col("timestamp") <= _literal(cutoff + dt.timedelta(days=horizon_days)))
     groups = (_dedup_lines(source)
               .groupBy("household_key", "timestamp", "sales_value")
               .agg(F.count(F.lit(1)).alias("n")))
     per_time = groups.groupBy("household_key", "timestamp").agg(
         F.sum("n").alias("n"),
-        F.sum(F.col("n") * F.col("sales_value")).alias("sales"),
-        F.sum("sales_value").alias("distinct_sales"))
-    # The default cutoff is read from the de-duplicated (household, time) rows
-    # themselves, so the table is scanned and shuffled once.
-    cut = (cutoff_frame(lines, horizon_days, cutoff) if cutoff is not None
-           else per_time.agg(days_before(F.max("timestamp"), horizon_days).alias("cutoff")))
+        F.sum(exact(F.col("n") * F.col("sales_value"))).alias("sales"),
+        F.sum(exact("sales_value")).alias("distinct_sales"))
+    cut = history_end(source, horizon_days, cutoff)
     ts = F.col("timestamp")
     c = F.col("cutoff")
     with_cut = per_time.crossJoin(F.broadcast(cut))
@@ -89,20 +114,21 @@ def household_activity(lines: DataFrame, horizon_days: int = HORIZON_DAYS,
     two_week_amount = F.col("distinct_sales") if dedupe else F.col("sales")
 
     def s(cond: Column, value: Column) -> Column:
-        return F.sum(F.when(cond, value))
+        return F.sum(F.when(cond, value)).cast("double")
 
     return with_cut.groupBy("household_key").agg(
         F.first("cutoff").alias("cutoff"),
-        F.coalesce(s(is_in, F.col("n")), F.lit(0)).alias("in_lines"),
+        F.first("last_history").alias("last_history"),
+        F.coalesce(F.sum(F.when(is_in, F.col("n"))), F.lit(0)).alias("in_lines"),
         s(is_in, F.col("sales")).alias("in_sales"),
         F.max(F.when(is_in, ts)).alias("last_in_ts"),
         F.count(F.when(in28, F.lit(1))).alias("tx_28"),
         F.count(F.when(in14, F.lit(1))).alias("tx_14"),
         s(in14, two_week_amount).alias("sales_14"),
-        F.coalesce(s(is_out, F.col("n")), F.lit(0)).alias("out_lines"),
+        F.coalesce(F.sum(F.when(is_out, F.col("n"))), F.lit(0)).alias("out_lines"),
         s(is_out, F.col("sales")).alias("out_sales"),
         F.sum("n").alias("all_lines"),
-        F.sum("sales").alias("all_sales"),
+        F.sum("sales").cast("double").alias("all_sales"),
         F.min("timestamp").alias("first_ts"),
     )
 
@@ -110,11 +136,10 @@ def household_activity(lines: DataFrame, horizon_days: int = HORIZON_DAYS,
 def feature_table_from_activity(activity: DataFrame, with_cutoff: bool = False) -> DataFrame:
     """Seven features and two targets for every household with history; gaps are 0."""
     hist = activity.where(F.col("in_lines") > 0)
-    last_in = hist.agg(F.max("last_in_ts").alias("global_last_in"))
-    out = hist.crossJoin(F.broadcast(last_in)).select(
+    out = hist.select(
         *(["cutoff"] if with_cutoff else []),
         "household_key",
-        (-elapsed_days(F.col("last_in_ts"), F.col("global_last_in"))).alias("recency"),
+        (-elapsed_days(F.col("last_in_ts"), F.col("last_history"))).alias("recency"),
         F.col("in_lines").cast("bigint").alias("frequency"),
         F.col("in_sales").alias("sales_value_sum"),
         (F.col("in_sales") / F.col("in_lines")).alias("sales_value_mean"),
@@ -136,7 +161,10 @@ def feature_table(lines: DataFrame, horizon_days: int = HORIZON_DAYS,
 
 
 def recency_feature(lines: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    return feature_table(lines, horizon_days).select("household_key", "recency")
+    end = history_end(lines, horizon_days)
+    history = valid_rows(lines).crossJoin(F.broadcast(end)).where(F.col("timestamp") < F.col("cutoff"))
+    last = history.groupBy("household_key").agg(F.max("timestamp").alias("last"), F.first("last_history").alias("last_history"))
+    return last.select("household_key", (-elapsed_days(F.col("last"), F.col("last_history"))).alias("recency"))
 
 
 def frequency_monetary_features(lines: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
@@ -145,19 +173,18 @@ def frequency_monetary_features(lines: DataFrame, horizon_days: int = HORIZON_DA
 
 
 def transactions_last_month(lines: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    return (household_activity(lines, horizon_days).where(F.col("tx_28") > 0)
-            .select("household_key", F.col("tx_28").cast("bigint").alias("transactions_last_month")))
+    return _purchase_times(_recent(lines, horizon_days, MONTH_WINDOW_DAYS), "transactions_last_month")
 
 
 def transactions_last_2weeks(lines: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    return (household_activity(lines, horizon_days).where(F.col("tx_14") > 0)
-            .select("household_key", F.col("tx_14").cast("bigint").alias("transactions_last_2weeks")))
+    return _purchase_times(_recent(lines, horizon_days, TWO_WEEK_WINDOW_DAYS), "transactions_last_2weeks")
 
 
 def sales_last_2weeks(lines: DataFrame, horizon_days: int = HORIZON_DAYS,
                       dedupe: bool = True) -> DataFrame:
-    return (household_activity(lines, horizon_days, dedupe=dedupe).where(F.col("tx_14") > 0)
-            .select("household_key", F.col("sales_14").alias("sales_value_last_2weeks")))
+    same_sale = ["household_key", "timestamp", "sales_value"] if dedupe else IDENTITY_COLUMNS
+    sales = _recent(lines, horizon_days, TWO_WEEK_WINDOW_DAYS).select(*same_sale).distinct()
+    return sales.groupBy("household_key").agg(exact_sum("sales_value").alias("sales_value_last_2weeks"))
 
 
 def holdout_targets(lines: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:

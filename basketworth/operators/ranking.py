@@ -3,9 +3,8 @@
 A window ordered over a whole table (``row_number() OVER (ORDER BY ...)``)
 moves every row into one task.  ``global_rank`` numbers rows 1..n in a total
 order without that: the table is range-partitioned and sorted by the order
-keys, each partition numbers its own rows in an Arrow batch pass, and a
-broadcast table of per-partition offsets (one row per partition) turns local
-numbers into global ones.  ``group_rank`` ranks within groups the same way,
+keys, Spark's row ids number the rows of each partition, and per-partition
+offsets (one row per partition) turn local numbers into global ones.  ``group_rank`` ranks within groups the same way,
 subtracting each group's starting offset.
 """
 
@@ -18,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketworth.session import stored
+
 _PART = "_rank_partition"
 _LOCAL = "_rank_local"
 
@@ -78,9 +79,16 @@ def global_rank(df: DataFrame, order: Sequence[Column | str], name: str = "rank"
 
     ``order`` must be a total order (end it with a unique key).
     """
-    counted = df.withColumn("_one", F.lit(1).cast("bigint"))
-    return (running_totals(counted, order, {name: "_one"}, partitions)
-            .withColumn(name, F.col(name).cast("bigint")).drop("_one"))
+    cols = _order_columns(order)
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
+    ranged = df.repartitionByRange(n_parts, *cols).sortWithinPartitions(*cols)
+    # Spark's row ids hold the partition in the upper bits and the position within it below.
+    placed = stored(ranged.withColumn(_LOCAL, F.monotonically_increasing_id()), "ranked").withColumn(_PART, F.shiftright(_LOCAL, 33))
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy(_PART).count().select(_PART, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    position = F.col(_LOCAL).bitwiseAND(F.lit((1 << 33) - 1))
+    return (placed.join(offsets, _PART).withColumn(name, (F.col("_before") + position + 1).cast("bigint"))
+            .drop(_PART, _LOCAL, "_before"))
 
 
 def group_rank(df: DataFrame, group: str, order: Sequence[Column | str], name: str = "rank") -> DataFrame:

@@ -21,23 +21,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketworth.functions.money import exact
 from basketworth.sources.lines import IDENTITY_COLUMNS, valid_rows
 
 RFM_COLUMNS = ["household_key", "frequency", "recency", "T", "monetary_value"]
 
 
 def daily_totals(lines: DataFrame) -> DataFrame:
-    """One row per (household, calendar date) with the summed valid amount."""
+    """One row per (household, calendar date) with the exact sum of its valid amounts."""
     rows = (valid_rows(lines).select(*IDENTITY_COLUMNS)
             .withColumn("day", F.to_date("timestamp"))
             .repartition("household_key", "day")
             .distinct())
-    return rows.groupBy("household_key", "day").agg(F.sum("sales_value").alias("day_total"))
+    return rows.groupBy("household_key", "day").agg(F.sum(exact("sales_value")).alias("day_total"))
 
 
-def rfm_from_daily(daily: DataFrame, keep_first_day: bool = False) -> DataFrame:
-    """RFM per household from daily totals (optionally with the first purchase date)."""
-    last_day = daily.agg(F.max("day").alias("last_day"))
+def rfm_from_daily(daily: DataFrame, last_day: DataFrame, keep_first_day: bool = False) -> DataFrame:
+    """RFM per household from daily totals (optionally with the first purchase date).
+
+    ``last_day`` is one row with the latest date of the whole table.
+    """
     per_household = daily.groupBy("household_key").agg(
         F.count(F.lit(1)).alias("days"),
         F.min("day").alias("first_day"),
@@ -51,7 +54,7 @@ def rfm_from_daily(daily: DataFrame, keep_first_day: bool = False) -> DataFrame:
         x.cast("bigint").alias("frequency"),
         F.datediff("latest_day", "first_day").cast("bigint").alias("recency"),
         F.datediff("last_day", "first_day").cast("bigint").alias("T"),
-        F.when(x > 0, (F.col("total") - F.col("first_total")) / x).otherwise(F.lit(0.0))
+        F.when(x > 0, (F.col("total") - F.col("first_total")).cast("double") / x).otherwise(F.lit(0.0))
         .alias("monetary_value"),
         *(["first_day"] if keep_first_day else []),
     )
@@ -59,7 +62,8 @@ def rfm_from_daily(daily: DataFrame, keep_first_day: bool = False) -> DataFrame:
 
 def rfm_summary(lines: DataFrame, keep_first_day: bool = False) -> DataFrame:
     """RFM summary per household from raw line items."""
-    return rfm_from_daily(daily_totals(lines), keep_first_day)
+    last_day = valid_rows(lines).agg(F.to_date(F.max("timestamp")).alias("last_day"))
+    return rfm_from_daily(daily_totals(lines), last_day, keep_first_day)
 
 
 def eligible_customers(rfm: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
-"""Incremental and streaming queries over a data folder.
+"""Streaming queries over a data folder.
 
-The line table of a data folder is treated as the arriving feed: the upsert
-merges it per load date, and the streaming queries read the folder's line
-file as a file stream.  State and progress live under the session's output
+The line table of a data folder is treated as the arriving feed: the queries
+read the folder's line file as a file stream.  State and progress live under the session's output
 root, so a rerun continues from what is already committed.
 """
 
@@ -11,11 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketworth.session import _join, configure, output_root
-from basketworth.sources.lines import read_basket_lines
 from basketworth.streaming import queries as sq
-from basketworth.streaming.incremental import upsert_by_load_date
 
-DAILY_BATCHES = 3
 _LINES_FILE = "basket_lines.parquet"
 
 
@@ -26,15 +22,6 @@ def _work_dir(spark: SparkSession, name: str, data_dir: str) -> str:
     return _join(_join(output_root(spark), name), tag)
 
 
-def customer_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer summary kept by merging load-date batches (backfill, then the last days one by one)."""
-    configure(spark)
-    store = upsert_by_load_date(spark, read_basket_lines(spark, data_dir),
-                                _work_dir(spark, "customer_summary_upsert", data_dir),
-                                daily_batches=DAILY_BATCHES)
-    return store.summary()
-
-
 def streaming_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     return sq.run_customer_summary(spark, data_dir, _work_dir(spark, "streaming_customer_summary", data_dir),

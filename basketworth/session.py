@@ -33,10 +33,7 @@ OUTPUT_DIR_CONF = "basketworth.output.dir"
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings to an existing session."""
     for key, value in RUNTIME_CONF.items():
-        try:
-            spark.conf.set(key, value)
-        except Exception:
-            pass
+        spark.conf.set(key, value)
     return spark
 
 
@@ -97,6 +94,17 @@ def _join(base: str, name: str) -> str:
     return os.path.join(base, name)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new table under the shared checkpoint folder and read it back.
+
+    What follows then reads the table, however often it is used and whichever
+    executor is lost, instead of repeating the work behind ``df``.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
 

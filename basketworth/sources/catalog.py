@@ -1,9 +1,7 @@
 """Product catalog and line enrichment.
 
 The catalog is a dimension: one row per product, independent of the line
-volume.  It is broadcast only after a row-count check; above the bound the
-join falls back to a shuffle join, which adaptive execution may still turn
-into a broadcast once it sees the real size.
+volume.  Spark broadcasts it if its size is below the session's limit.
 """
 
 from __future__ import annotations
@@ -23,23 +21,14 @@ PRODUCT_SCHEMA = T.StructType([
     T.StructField("curr_size_of_product", T.StringType()),
 ])
 
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(PRODUCT_SCHEMA).parquet(table_path(data_dir, "products"))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def enrich_lines_with_catalog(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Every line (repeats kept) with the catalog category, department and a mismatch flag."""
-    catalog = bounded_broadcast(products.select(
-        "product_id", F.col("commodity_desc").alias("catalog_commodity_desc"), "department"))
+    catalog = products.select("product_id", F.col("commodity_desc").alias("catalog_commodity_desc"), "department")
     joined = lines.select(*LINE_COLUMNS).join(catalog, "product_id", "left")
     canon = canonical_category(F.col("commodity_desc"))
     mismatch = F.when(F.col("commodity_desc").isNotNull() & F.col("catalog_commodity_desc").isNotNull(),

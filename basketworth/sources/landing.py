@@ -48,19 +48,23 @@ def read_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(LANDING_SCHEMA).parquet(table_path(data_dir, "landing_lines"))
 
 
+def _trimmed(text: Column) -> Column:
+    """Without blanks, tabs and line ends around it."""
+    return F.btrim(text, F.lit(" \t\n\r\f\v"))
+
+
 def parse_id(text: Column) -> Column:
-    t = F.trim(text)
+    t = _trimmed(text)
     return F.when(t.rlike(_ID_PATTERN), t.try_cast("bigint"))
 
 
 def parse_timestamp(text: Column) -> Column:
-    t = F.regexp_replace(F.trim(text), "T", " ")
-    parsed = F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]")).cast("timestamp_ntz")
-    return F.when(F.trim(text).rlike(_TS_PATTERN), parsed)
+    t = _trimmed(text)
+    return F.when(t.rlike(_TS_PATTERN), t.try_cast("timestamp_ntz"))
 
 
 def parse_amount(text: Column) -> Column:
-    t = F.trim(text)
+    t = _trimmed(text)
     return F.when(t.rlike(_AMOUNT_PATTERN), t.try_cast("decimal(18,4)"))
 
 

@@ -33,6 +33,7 @@ it has one row per household, not per line.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,6 +50,11 @@ def _month(col: Column) -> Column:
     return F.date_format(col, "yyyy-MM")
 
 
+def _next_month(month: str) -> str:
+    year, number = map(int, month.split("-"))
+    return f"{year + number // 12:04d}-{number % 12 + 1:02d}"
+
+
 def _previous_month(month: str) -> str:
     first = dt.date(int(month[:4]), int(month[5:7]), 1)
     return (first - dt.timedelta(days=1)).strftime("%Y-%m")
@@ -219,7 +225,7 @@ class HouseholdStore:
         deltas = self._unit_deltas(new_lines)
         read_months = set(months)
         if self.SPANS_MONTHS:
-            read_months |= {_previous_month(m) for m in months}
+            read_months |= {near for m in months for near in (_previous_month(m), _next_month(m))}
         merged = self._merge_units(self.units(read_months), deltas).cache()
         unit_cols = [c for c in merged.columns if not c.startswith("_")]
         if read_months:
@@ -387,26 +393,18 @@ class RfmStore(HouseholdStore):
             F.datediff("last_day", "first_day").cast("bigint").alias("T"), "monetary_value")
 
 
-def upsert_by_load_date(spark: SparkSession, lines: DataFrame, store_root: str,
-                        daily_batches: int | None = None) -> CustomerSummaryStore:
-    """Merge ``lines`` into the store one batch per calendar date of ``loaded_at``.
+def upsert_by_load_date(spark: SparkSession, lines: DataFrame, store_root: str) -> CustomerSummaryStore:
+    """Merge ``lines`` into the store, one batch per calendar date of ``loaded_at``, in date order.
 
-    Dates already committed are skipped, so a rerun (or a restart after a
-    failed batch) continues where the store stopped.  With ``daily_batches``
-    = k, all pending dates except the last k are merged as one backfill batch
-    first, then the last k dates one batch each.
+    A rerun continues after the newest committed date.  That date is merged
+    once more, because rows may have arrived since; lines already seen do not
+    count again.
     """
     store = CustomerSummaryStore(spark, store_root)
-    done = set(store.labels())
+    newest = max((x for x in store.labels() if re.fullmatch(r"\d{4}-\d\d-\d\d", x)), default="")
     dates = [r["d"].isoformat() for r in lines.select(F.to_date("loaded_at").alias("d")).distinct()
              .orderBy("d").collect()]
-    through = [x[8:] for x in done if x.startswith("through ")]
-    pending = [d_ for d_ in dates if d_ not in done and not any(d_ <= t for t in through)]
-    if daily_batches is not None and len(pending) > daily_batches:
-        backfill = pending[:-daily_batches] if daily_batches else pending
-        last = backfill[-1]
-        store.merge(lines.where(F.to_date("loaded_at") <= F.lit(last).cast("date")), label=f"through {last}")
-        pending = pending[len(backfill):]
-    for day in pending:
-        store.merge(lines.where(F.to_date("loaded_at") == F.lit(day).cast("date")), label=day)
+    for day in dates:
+        if day >= newest:
+            store.merge(lines.where(F.to_date("loaded_at") == F.lit(day).cast("date")), label=day)
     return store

@@ -1,7 +1,13 @@
+import datetime as dt
+import os
+import time
+
 import pytest
+from pyspark.sql import functions as F
 
 from basketworth.operators import features as fe
 from basketworth.operators import rfm
+from basketworth.sources.lines import LINE_SCHEMA
 from fixtures import edge_lines
 
 
@@ -78,3 +84,29 @@ def test_temporal_split_labels(spark):
     split = fe.temporal_split(edge_lines(spark))
     counts = {r["period"]: r["count"] for r in split.groupBy("period").count().collect()}
     assert counts == {"in": 14, "out": 2}
+
+
+def test_a_purchase_and_its_return_cancel_out(spark):
+    """200 amounts, each bought, bought again and returned: nobody has repeat spend."""
+    rows = []
+    for k in range(200):
+        amount = round(0.07 + 0.84 * k, 2)
+        for day, value in ((1, 1.26 + k / 100), (2, amount), (2, 0.1), (3, -amount), (3, -0.1)):
+            rows.append((k, 10 * k + day, dt.datetime(2023, 1, day), value, "MILK", 1, 1, 1, dt.datetime(2023, 2, 1)))
+    got = rfm.rfm_summary(spark.createDataFrame(rows, LINE_SCHEMA))
+    assert rfm.nonpositive_monetary(got).count() == 200
+    assert rfm.eligible_customers(got).count() == 0
+
+
+def test_a_given_cutoff_is_the_same_in_every_time_zone(spark):
+    old = os.environ.get("TZ")
+    try:
+        os.environ["TZ"] = "America/New_York"
+        time.tzset()
+        cut = fe.cutoff_frame(edge_lines(spark), cutoff=dt.datetime(2020, 4, 1, 12)).select(F.col("cutoff").cast("string")).first()[0]
+    finally:
+        os.environ.pop("TZ")
+        if old is not None:
+            os.environ["TZ"] = old
+        time.tzset()
+    assert cut == "2020-04-01 12:00:00"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from basketworth.operators import descriptive as d
 from basketworth.operators import rfm
-from basketworth.sources.lines import read_basket_lines
+from basketworth.sources.lines import LINE_SCHEMA, read_basket_lines
 from basketworth.streaming import queries as sq
 from basketworth.streaming.incremental import CustomerSummaryStore, upsert_by_load_date
 
@@ -34,11 +34,11 @@ def test_upsert_equals_recomputation_after_each_batch(spark, small_lines, scratc
 
 def test_resent_batch_and_restart_never_double_count(spark, small_lines, scratch_dir):
     root = os.path.join(scratch_dir, "store")
-    store = upsert_by_load_date(spark, small_lines, root, daily_batches=2)
+    store = upsert_by_load_date(spark, small_lines, root)
     expected = _rows(d.customer_summary(small_lines))
     assert _rows(store.summary()) == expected
     # the same feed again (a rerun) adds nothing
-    again = upsert_by_load_date(spark, small_lines, root, daily_batches=2)
+    again = upsert_by_load_date(spark, small_lines, root)
     assert _rows(again.summary()) == expected
     # a batch whose files were written but whose commit never happened is redone cleanly
     store = CustomerSummaryStore(spark, root)
@@ -107,3 +107,21 @@ def test_late_line_moving_the_first_basket_is_recomputed(spark, scratch_dir):
     rstore.merge(base)
     rstore.merge(extra)
     assert _rows(rstore.rfm()) == _rows(rfm.rfm_summary(base.unionByName(extra)))
+
+
+def test_a_basket_over_a_month_end_is_one_basket(spark, scratch_dir):
+    """The line before midnight may arrive first or last."""
+    def line(text, value, loaded):
+        return (1, 7, dt.datetime.fromisoformat(text), value, "MILK", 1, 1, 1, dt.datetime.fromisoformat(loaded))
+
+    before, after = ("2023-01-31 23:59:00", 1.0), ("2023-02-01 00:00:00", 2.0)
+    for name, (first, second) in {"a": (before, after), "b": (after, before)}.items():
+        lines = spark.createDataFrame([line(*first, "2023-02-02"), line(*second, "2023-02-03")], LINE_SCHEMA)
+        row = upsert_by_load_date(spark, lines, os.path.join(scratch_dir, name)).summary().first()
+        assert (row["frequency"], row["total_sales"]) == (1, 3.0)
+
+
+def test_rows_that_arrive_later_on_a_merged_date_count(spark, scratch_dir):
+    rows = [(1, k, dt.datetime(2023, 1, k), 5.0 + 2 * (k - 1), "MILK", 1, 1, 1, dt.datetime(2023, 2, 1)) for k in (1, 2)]
+    upsert_by_load_date(spark, spark.createDataFrame(rows[:1], LINE_SCHEMA), scratch_dir)
+    assert upsert_by_load_date(spark, spark.createDataFrame(rows, LINE_SCHEMA), scratch_dir).summary().first()["total_sales"] == 12.0

@@ -110,3 +110,11 @@ def test_csv_round_trip(spark, scratch_dir):
     back = read_lines_csv(spark, path)
     assert back.schema == lines.schema
     assert sorted(repr(tuple(r)) for r in back.collect()) == sorted(repr(tuple(r)) for r in lines.collect())
+
+
+def test_tabs_and_line_ends_around_required_fields(spark):
+    # Made-up row whose four required fields are surrounded by white space.
+    row = ("f.csv", 2, "\t12 ", "\n34\r\n", " 2024-10-17 10:00:00\t", "\t2.5\n", "X", "1")
+    got = landing.parse_landing(_raw(spark, [row])).first()
+    assert (got["household_key"], got["basket_id"], got["reject_reason"]) == (12, 34, None)
+    assert got["timestamp"] == dt.datetime(2024, 10, 17, 10) and float(got["sales_value"]) == 2.5

@@ -59,7 +59,10 @@ def test_split_depends_only_on_key_and_seed(spark):
     b = {r["household_key"]: r["split"] for r in splits.train_test_split(base.repartition(11).orderBy(F.rand(5)))
          .collect()}
     assert a == b
-    assert sum(v == "train" for v in a.values()) == 1600
+    more = spark.range(0, 10000).select(F.col("id").alias("household_key"))
+    c = {r["household_key"]: r["split"] for r in splits.train_test_split(more).collect()}
+    assert all(c[key] == side for key, side in a.items())  # newcomers move nobody
+    assert sum(v == "train" for v in c.values()) / 10000 == pytest.approx(0.8, abs=0.01)
     strat = splits.train_test_split(base, stratify="sales_90_flag")
     per_class = {r["sales_90_flag"]: r["n"] for r in strat.where("split = 'train'").groupBy("sales_90_flag")
                  .agg(F.count(F.lit(1)).alias("n")).collect()}
