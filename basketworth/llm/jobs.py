@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from basketworth.llm import (
     decontamination, language, neighbours, packing, repeats, sharding, simhash, toxicity, urls)
-from basketworth.llm.batches import stored
-from basketworth.session import configure
+from basketworth.session import configure, stored
 
 SHARDS = 8
 

@@ -25,8 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketworth.llm.batches import own_columns, slices, stored, text_bytes, with_rest
+from basketworth.llm.batches import own_columns, slices, text_bytes, with_rest
 from basketworth.llm.run_length_index import repeated_windows
+from basketworth.session import stored
 
 ANCHOR = 16
 #: Stretches of one anchor that a single index may hold, and the bytes after which an index is closed.

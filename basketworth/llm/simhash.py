@@ -21,8 +21,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketworth.llm.batches import own_columns, slices, stored
+from basketworth.llm.batches import own_columns, slices
 from basketworth.llm.components import components
+from basketworth.session import stored
 
 SEED = 42
 REFERENCES = np.random.default_rng(SEED).integers(0, 1 << 64, 16, np.uint64)

@@ -12,18 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketworth.llm import decontamination, language, packing, repeats, simhash
-from basketworth.llm.batches import restored, stored
-from basketworth.session import configure
-
-#: Below this probability a text is taken for none of the known languages.
-LEAST_LANGUAGE_SCORE = 0.3
+from basketworth.llm.batches import restored
+from basketworth.session import configure, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in one of the languages of the corpus; those without letters or a clear language go."""
+    """Documents with a language; those without any letters go, short clean texts stay."""
     model = language.fit_languages(docs)
     found = language.identify_languages(docs, model)
-    rejected = found.filter((F.col("lang_pred") == "und") | (F.col("score") < LEAST_LANGUAGE_SCORE)).select("doc_id")
+    rejected = found.filter("lang_pred = 'und'").select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 
