@@ -4,8 +4,9 @@ A window ordered over a whole table (``row_number() OVER (ORDER BY ...)``)
 moves every row into one task.  ``global_rank`` numbers rows 1..n in a total
 order without that: the table is range-partitioned and sorted by the order
 keys, Spark's row ids number the rows of each partition, and per-partition
-offsets (one row per partition) turn local numbers into global ones.  ``group_rank`` ranks within groups the same way,
-subtracting each group's starting offset.
+offsets (one row per partition) turn local numbers into global ones.
+``group_rank`` ranks within groups the same way, subtracting each group's
+starting offset.
 """
 
 from __future__ import annotations
