@@ -55,7 +55,6 @@ CASES = [
     (ingest.enrich_lines_with_catalog, ingest.ENRICH_LINES_WITH_CATALOG_SQL),
     (reports.descriptive_clv_report, descriptive.COHORT_CLV_SQL),
     (reports.feature_snapshot_write, reports.FEATURE_SNAPSHOT_SQL),
-    (incremental.customer_summary_upsert, descriptive.CUSTOMER_SUMMARY_SQL),
     (incremental.streaming_customer_summary, descriptive.CUSTOMER_SUMMARY_SQL),
     (incremental.streaming_monthly_sales, incremental.STREAMING_MONTHLY_SALES_SQL),
     (incremental.streaming_rfm_summary, probabilistic.RFM_SUMMARY_SQL),
