@@ -5,7 +5,8 @@ same fitted model.  Refitting a 100-tree ensemble for each of them would
 repeat the most expensive step, so fitted artifacts are saved under the
 shared checkpoint folder, keyed by a fingerprint of the input files (path,
 size, modification time) and of every parameter that shapes the artifact.
-A changed input or parameter yields a new key and a fresh fit.
+A changed input or parameter yields a new key and a fresh fit.  An artifact
+counts once it is complete, so a run that broke off while saving is repeated.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketworth.plans.outputs import commit, current_version, new_version, publish, read_current
 from basketworth.session import _join, checkpoint_dir
 
 
@@ -46,30 +48,28 @@ def store_root(spark: SparkSession) -> str:
     return _join(checkpoint_dir(spark), "basketworth-artifacts")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def cached_table(spark: SparkSession, key: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Read the stored table ``key`` or build, write and read it."""
     path = _join(store_root(spark), key)
-    marker = _join(path, "_SUCCESS")
-    if not _exists(spark, marker):
-        build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    if current_version(spark, path) is None:
+        publish(build(), path)
+    return read_current(spark, path)
+
+
+def save_model(spark: SparkSession, model, path: str) -> str:
+    """Save a fitted model as a new version at ``path``; a save that breaks off leaves none."""
+    version = _join(path, f"version={new_version()}")
+    model.save(version)
+    commit(spark, version)
+    return version
 
 
 def cached_model(spark: SparkSession, key: str, fit: Callable[[], object], loader) -> object:
-    """Load the stored model ``key`` or fit and save it; returns a loaded model."""
+    """Load the stored model ``key`` or fit and save it."""
     path = _join(store_root(spark), key)
-    if not _exists(spark, _join(path, "metadata")):
+    version = current_version(spark, path)
+    if version is None:
         model = fit()
-        model.write().overwrite().save(path)
+        save_model(spark, model, path)
         return model
-    return loader.load(path)
-
-
-def model_path(spark: SparkSession, key: str) -> str:
-    return _join(store_root(spark), key)
+    return loader.load(version)

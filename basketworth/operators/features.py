@@ -45,7 +45,7 @@ def _dedup_lines(lines: DataFrame) -> DataFrame:
             .repartition("household_key", "timestamp").distinct())
 
 
-def _literal(time: dt.datetime) -> Column:
+def time_literal(time: dt.datetime) -> Column:
     """A time without zone; by way of text, so that no machine's time zone shifts it."""
     return F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")
 
@@ -55,7 +55,7 @@ def cutoff_frame(lines: DataFrame, horizon_days: int = HORIZON_DAYS,
     """One row holding the cutoff (latest valid time minus the horizon, unless given)."""
     if cutoff is not None:
         return lines.sparkSession.range(1).select(
-            _literal(cutoff).alias("cutoff"))
+            time_literal(cutoff).alias("cutoff"))
     return valid_rows(lines).agg(days_before(F.max("timestamp"), horizon_days).alias("cutoff"))
 
 
@@ -82,6 +82,36 @@ def _purchase_times(rows: DataFrame, name: str) -> DataFrame:
     return times.groupBy("household_key").agg(F.count(F.lit(1)).alias(name))
 
 
+def _time_totals(lines: DataFrame) -> DataFrame:
+    """Lines and amounts of each purchase time; ``distinct_sales`` counts equal amounts of one time once."""
+    groups = (_dedup_lines(lines)
+              .groupBy("household_key", "timestamp", "sales_value")
+              .agg(F.count(F.lit(1)).alias("n")))
+    return groups.groupBy("household_key", "timestamp").agg(
+        F.sum("n").alias("n"),
+        F.sum(exact(F.col("n") * F.col("sales_value"))).alias("sales"),
+        F.sum(exact("sales_value")).alias("distinct_sales"))
+
+
+def current_features(lines: DataFrame) -> DataFrame:
+    """The seven features of every household at the last valid time, from all lines up to and including it."""
+    end = valid_rows(lines).agg(F.max("timestamp").alias("end"))
+    ts = F.col("timestamp")
+
+    def recent(days: int) -> Column:
+        return ts >= days_before(F.col("end"), days)
+
+    return _time_totals(lines).crossJoin(F.broadcast(end)).groupBy("household_key").agg(
+        (-elapsed_days(F.max(ts), F.first("end"))).alias("recency"),
+        F.sum("n").alias("frequency"),
+        F.sum("sales").cast("double").alias("sales_value_sum"),
+        (F.sum("sales").cast("double") / F.sum("n")).alias("sales_value_mean"),
+        F.count(F.when(recent(MONTH_WINDOW_DAYS), 1)).alias("transactions_last_month"),
+        F.count(F.when(recent(TWO_WEEK_WINDOW_DAYS), 1)).alias("transactions_last_2weeks"),
+        F.coalesce(F.sum(F.when(recent(TWO_WEEK_WINDOW_DAYS), F.col("distinct_sales"))).cast("double"), F.lit(0.0))
+        .alias("sales_value_last_2weeks"))
+
+
 def household_activity(lines: DataFrame, horizon_days: int = HORIZON_DAYS,
                        cutoff: dt.datetime | None = None, dedupe: bool = True) -> DataFrame:
     """Per household: history and holdout aggregates around the cutoff.
@@ -94,14 +124,8 @@ def household_activity(lines: DataFrame, horizon_days: int = HORIZON_DAYS,
     source = lines
     if cutoff is not None:
         # Lines after the holdout window never matter; a literal bound prunes the scan.
-        source = lines.where(F.col("timestamp") <= _literal(cutoff + dt.timedelta(days=horizon_days)))
-    groups = (_dedup_lines(source)
-              .groupBy("household_key", "timestamp", "sales_value")
-              .agg(F.count(F.lit(1)).alias("n")))
-    per_time = groups.groupBy("household_key", "timestamp").agg(
-        F.sum("n").alias("n"),
-        F.sum(exact(F.col("n") * F.col("sales_value"))).alias("sales"),
-        F.sum(exact("sales_value")).alias("distinct_sales"))
+        source = lines.where(F.col("timestamp") <= time_literal(cutoff + dt.timedelta(days=horizon_days)))
+    per_time = _time_totals(source)
     cut = history_end(source, horizon_days, cutoff)
     ts = F.col("timestamp")
     c = F.col("cutoff")

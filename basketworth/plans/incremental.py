@@ -2,24 +2,23 @@
 
 The line table of a data folder is treated as the arriving feed: the queries
 read the folder's line file as a file stream.  State and progress live under the session's output
-root, so a rerun continues from what is already committed.
+root, so a rerun over the same file continues from what is already committed; a replaced file starts anew.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketworth.models.store import input_fingerprint
 from basketworth.session import _join, configure, output_root
+from basketworth.sources.lines import table_path
 from basketworth.streaming import queries as sq
 
 _LINES_FILE = "basket_lines.parquet"
 
 
 def _work_dir(spark: SparkSession, name: str, data_dir: str) -> str:
-    import hashlib
-
-    tag = hashlib.sha256(data_dir.encode()).hexdigest()[:12]
-    return _join(_join(output_root(spark), name), tag)
+    return _join(_join(output_root(spark), name), input_fingerprint(spark, table_path(data_dir, "basket_lines")))
 
 
 def streaming_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,12 @@ def publish(df: DataFrame, table_dir: str) -> str:
     return path
 
 
+def commit(spark: SparkSession, version: str) -> None:
+    """Mark a version as complete, for writers that leave no such mark themselves."""
+    fs, marker = _fs(spark, _join(version, "_SUCCESS"))
+    fs.create(marker).close()
+
+
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """Folder of the newest committed version, or None."""
     fs, p = _fs(spark, table_dir)

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("basket_lines", "landing_lines", "products")
+TABLES = ("basket_lines", "landing_lines", "products", "acquisition_costs")
 
 
 def data_root() -> str:

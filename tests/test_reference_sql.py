@@ -2,7 +2,7 @@
 
 import pytest
 
-from basketworth.plans import descriptive, incremental, ingest, predictive, probabilistic, reports
+from basketworth.plans import descriptive, economics, incremental, ingest, predictive, probabilistic, reports
 from oracle_helpers import compare_frames, duckdb_result
 
 CASES = [
@@ -53,6 +53,9 @@ CASES = [
     (ingest.landing_reject_summary, ingest.LANDING_REJECT_SUMMARY_SQL),
     (ingest.landing_ingest, ingest.LANDING_INGEST_SQL),
     (ingest.enrich_lines_with_catalog, ingest.ENRICH_LINES_WITH_CATALOG_SQL),
+    (economics.cohort_payback, economics.COHORT_PAYBACK_SQL),
+    (economics.customer_net_value, economics.CUSTOMER_NET_VALUE_SQL),
+    (economics.category_affinity, economics.CATEGORY_AFFINITY_SQL),
     (reports.descriptive_clv_report, descriptive.COHORT_CLV_SQL),
     (reports.feature_snapshot_write, reports.FEATURE_SNAPSHOT_SQL),
     (incremental.streaming_customer_summary, descriptive.CUSTOMER_SUMMARY_SQL),
