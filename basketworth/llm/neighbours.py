@@ -2,10 +2,11 @@
 
 Each tree halves space again and again: an inner node takes two random vectors
 of a sample, projects on their difference and splits at the sample's median.
-Every vector is filed under its leaf in each tree.  A query descends all trees
-through one priority queue, which always opens the side that is least far on
-the wrong side of a split, until enough leaves are found.  Its candidates in
-those leaves are scored exactly.
+Every vector is filed under its leaf in each tree.  A query opens the leaves of
+all trees in one order, by how far it is on the wrong side of the splits above
+them.  Its candidates in those leaves are scored exactly.  How many leaves it
+takes depends on the vectors and grows with the table, so it is measured: a
+sample of queries is compared with all vectors first.
 
 Queries and vectors meet by leaf, so the work is spread over all leaves.
 Equal vectors cannot be told apart by any tree: they are filed once, with the
@@ -14,7 +15,6 @@ smallest ids among them, which are all that a result can name.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -58,18 +58,14 @@ class Forest:
             found[:, tree] = node - (2**self.depth - 1) + tree * 2**self.depth
         return found
 
-    def search(self, row: np.ndarray, leaves: int) -> list[int]:
-        """The leaves nearest to a query, over all trees at once."""
-        sides = self.normals @ row - self.medians
-        queue, found, inner = [(0.0, tree, 0) for tree in range(self.trees)], [], 2**self.depth - 1
-        while queue and len(found) < leaves:
-            far, tree, node = heapq.heappop(queue)
-            while node < inner:
-                side = float(sides[tree, node])
-                heapq.heappush(queue, (max(far, abs(side)), tree, 2 * node + 1 + (side <= 0)))
-                node = 2 * node + 1 + (side > 0)
-            found.append(node - inner + tree * 2**self.depth)
-        return found
+    def order(self, rows: np.ndarray) -> np.ndarray:
+        """For each query all leaves of all trees, nearest first."""
+        sides = (rows @ self.normals.reshape(-1, rows.shape[1]).T - self.medians.ravel()).reshape(len(rows), self.trees, -1)
+        far = np.zeros((len(rows), self.trees, 1))
+        for level in range(self.depth):
+            side = sides[:, :, 2**level - 1:2**(level + 1) - 1]
+            far = np.stack([np.maximum(far, side), np.maximum(far, -side)], axis=-1).reshape(len(rows), self.trees, -1)
+        return far.reshape(len(rows), -1).argsort(axis=1, kind="stable")
 
 
 def _matrix(column: pd.Series) -> np.ndarray:
@@ -77,7 +73,7 @@ def _matrix(column: pd.Series) -> np.ndarray:
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 12, leaf_rows: int = 250, leaves: int = 120,
-            sample_rows: int = 20_000, seed: int = 7) -> DataFrame:
+            sample_rows: int = 20_000, seed: int = 7, recall: float = 0.95, tried_queries: int = 200) -> DataFrame:
     """For each query its ``k`` nearest ``vectors``: query_id, rank, vec_id, score.
 
     Both tables have vec_id and embedding.  The score is the inner product in
@@ -87,7 +83,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 12
 
     ``sample_rows``: how many vectors the splits are learned from; raise it
     with the table so that it holds many vectors for each leaf.  ``leaves``:
-    leaves searched for each query, over all trees.
+    least number of leaves searched for each query, over all trees; more are
+    searched if ``tried_queries`` of the queries need them to find the share
+    ``recall`` of their true neighbours.
 
     Inner products rank vectors of unequal length, so each vector gets one
     more component that makes all lengths equal; queries have 0 there.
@@ -125,11 +123,42 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 12
             if len(frame):
                 yield frame.assign(leaf=list(forest.value.leaves(extended(_matrix(frame["vector"])))))
 
+    def order(matrix: np.ndarray) -> Iterator[np.ndarray]:
+        for begin in range(0, len(matrix), 64):
+            part = matrix[begin:begin + 64]
+            yield from forest.value.order(np.column_stack([part, np.zeros(len(part))]))
+
+    distinct_queries = asked.select("query", "vector").dropDuplicates(["query"])
+    tried = distinct_queries.orderBy(F.xxhash64("query")).limit(tried_queries).toPandas()
+    if tried.empty:
+        return none
+    # For each tried query the place of every leaf in its order.
+    places = np.stack([row.argsort().astype(np.int32) for row in order(_matrix(tried["vector"]))])
+    trial = vectors.sparkSession.sparkContext.broadcast((tried["query"].to_numpy(), _matrix(tried["vector"]), places))
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        keys, matrix, places = trial.value
+        number = np.arange(len(keys))[:, None]
+        for frame in frames:
+            if len(frame):
+                table = _matrix(frame["vector"])
+                scores = matrix @ table.T
+                scores[keys[:, None] == frame["key"].to_numpy()] = -np.inf  # no query needs a search to find itself
+                near = np.argpartition(-scores, k - 1, axis=1)[:, :k] if len(table) > k else np.tile(np.arange(len(table)), (len(keys), 1))
+                place = places[number[:, :, None], forest.value.leaves(extended(table))[near]].min(axis=2)
+                found = pd.DataFrame({"query": np.repeat(keys, near.shape[1]), "score": scores[number, near].ravel(), "place": place.ravel()})
+                yield found[found["score"] > -np.inf]
+
+    nearest_first = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score")))
+    true = (distinct.select("key", "vector").mapInPandas(compare, "query bigint, score double, place int")
+            .withColumn("rank", nearest_first).filter(F.col("rank") <= k).select("place").toPandas()["place"])
+    if len(true):
+        leaves = max(leaves, int(np.quantile(true, recall, method="higher")) + 1)
+
     def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             if len(frame):
-                matrix = np.column_stack([_matrix(frame["vector"]), np.zeros(len(frame))])
-                yield frame.assign(leaf=[forest.value.search(row, leaves) for row in matrix])
+                yield frame.assign(leaf=[row[:leaves].copy() for row in order(_matrix(frame["vector"]))])
 
     def score(own: pd.DataFrame, filed: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -146,7 +175,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 12
         return pd.DataFrame(found, columns=["query", "score", "ids"])
 
     filed = distinct.mapInPandas(file, "key bigint, vector array<double>, ids array<bigint>, leaf array<bigint>").withColumn("leaf", F.explode("leaf"))
-    distinct_queries = asked.select("query", "vector").dropDuplicates(["query"])
     sought = distinct_queries.mapInPandas(ask, "query bigint, vector array<double>, leaf array<bigint>").withColumn("leaf", F.explode("leaf"))
     met = sought.groupBy("leaf").cogroup(filed.groupBy("leaf")).applyInPandas(score, "query bigint, score double, ids array<bigint>")
     # A pair may meet in several trees; k + 1 are kept because a query may find itself.

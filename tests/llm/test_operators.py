@@ -183,6 +183,18 @@ def test_nearest_vectors(spark):
     assert neighbours.nearest(table.limit(0), table).count() == 0
 
 
+def test_nearest_vectors_opens_as_many_leaves_as_the_table_needs(spark):
+    vectors = np.random.default_rng(4).standard_normal((6000, 32)).astype(np.float32).astype(float)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id bigint, embedding array<float>")
+    got = neighbours.nearest(table, table.filter("vec_id % 40 = 0"), k=10, leaf_rows=50, leaves=20).toPandas()
+    found = 0
+    for query, own in got.groupby("query_id"):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        found += len(set(own.vec_id) & set(np.argsort(-scores)[:10]))
+    assert found >= 0.9 * 1500
+
+
 def test_languages_held_out(spark, data_root, none):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     held = F.pmod("doc_id", F.lit(4)) == 2
