@@ -164,14 +164,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 12
         found = []
         if len(own) and len(filed):
             table, ids = _matrix(filed["vector"]), filed["ids"].to_numpy()
+            first = np.array([own_ids[0] for own_ids in ids])
+            rounding = 4 * table.shape[1] * np.finfo(float).eps * np.sqrt(longest)
             for begin in range(0, len(own), 256):
                 part = own.iloc[begin:begin + 256]
-                scores = _matrix(part["vector"]) @ table.T
-                best = np.argpartition(-scores, k, axis=1)[:, :k + 1] if scores.shape[1] > k + 1 else np.tile(np.arange(scores.shape[1]), (len(part), 1))
-                for query, vector, near in zip(part["query"], _matrix(part["vector"]), best, strict=True):
+                matrix = _matrix(part["vector"])
+                scores = matrix @ table.T
+                least = np.partition(scores, -k - 1, axis=1)[:, -k - 1] if len(table) > k + 1 else np.full(len(part), -np.inf)
+                least = least - rounding * np.linalg.norm(matrix, axis=1)
+                for query, vector, row, limit in zip(part["query"], matrix, scores, least, strict=True):
+                    near = np.flatnonzero(row >= limit)
                     # Row by row, so that a pair has the same score whichever leaf it meets in.
                     exact = (table[near] * vector).sum(axis=1)
-                    found += [(query, float(s), ids[j]) for s, j in zip(exact, near, strict=True)]
+                    best = np.lexsort((first[near], -exact))[:k + 1]
+                    found += [(query, float(s), ids[j]) for s, j in zip(exact[best], near[best], strict=True)]
         return pd.DataFrame(found, columns=["query", "score", "ids"])
 
     filed = distinct.mapInPandas(file, "key bigint, vector array<double>, ids array<bigint>, leaf array<bigint>").withColumn("leaf", F.explode("leaf"))

@@ -195,6 +195,16 @@ def test_nearest_vectors_opens_as_many_leaves_as_the_table_needs(spark):
     assert found >= 0.9 * 1500
 
 
+def test_equally_near_vectors_are_named_by_smallest_id(spark):
+    vectors = np.random.default_rng(6).choice([-1.0, 1.0], (400, 10))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id bigint, embedding array<float>")
+    got = neighbours.nearest(table, table.filter("vec_id % 20 = 0"), k=5, leaf_rows=400).toPandas()
+    for query in range(0, 400, 20):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        assert got[got.query_id == query].sort_values("rank").vec_id.tolist() == np.lexsort((np.arange(400), -scores))[:5].tolist()
+
+
 def test_languages_held_out(spark, data_root, none):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     held = F.pmod("doc_id", F.lit(4)) == 2
