@@ -25,10 +25,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; repeated rows of it are one document."""
-    groups = simhash.near_duplicates(docs)
-    extra = groups.filter("doc_id <> component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """One row of each near-duplicate group: that with the smallest id, null only if no row has one."""
+    # Ids may be null or repeated, so the rows are told apart by a key of their own, stored so that it stays the same.
+    rows = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    groups = simhash.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_key")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("least")
+    kept = groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(least).select("least.row_key")
+    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from basketworth.llm import chat, decontamination, language, neighbours, packing, repeats, sharding, simhash, toxicity, urls
 from basketworth.llm.run_length_index import repeated_windows
 
@@ -126,6 +127,14 @@ def test_near_duplicates_equal_all_pairs(docs, none):
     assert simhash.near_duplicates(none).count() == 0
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    one, two, three = (" ".join(f"{name}{k}" for k in range(50)) for name in ("a", "b", "c"))
+    rows = [(1, one), (1, one), (4, one), (None, one), (None, two), (None, two), (3, three), (2, three), (2, "another text")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    got = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, got), key=lambda r: r[1]) == [(1, one), (2, "another text"), (None, two), (2, three)]
+
+
 def test_a_forest_joins_a_chain_of_near_fingerprints():
     chain = np.array([(1 << (3 * k)) - 1 for k in range(20)], np.uint64)
     assert sum(len(near) for _, near in simhash.forest(chain, 3)) == 19
