@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,13 +52,28 @@ def own_columns(docs: DataFrame, rest: bool = False) -> DataFrame:
                        *([F.struct(*others).alias("rest")] if rest else []))
 
 
-def with_rest(schema: str, docs: DataFrame) -> T.StructType:
-    """``schema``, and the struct ``rest`` if ``docs`` has one."""
+def with_rest(schema: str, docs: DataFrame, after: int | None = None) -> T.StructType:
+    """``schema``, and the struct ``rest`` if ``docs`` has one: last, or after the first ``after`` columns."""
     fields = T.StructType.fromDDL(schema).fields
-    return T.StructType([*fields, *(f for f in docs.schema.fields if f.name == "rest")])
+    after = len(fields) if after is None else after
+    return T.StructType([*fields[:after], *(f for f in docs.schema.fields if f.name == "rest"), *fields[after:]])
 
 
 def restored(found: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of ``docs`` again, from doc_id, text and rest; ``n_chars`` follows the text."""
     own = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
     return found.select(*[own.get(c, F.col("rest").getField(c)).alias(c) for c in docs.columns])
+
+
+def least_of_each(rows: DataFrame, group: str, limit: int) -> DataFrame:
+    """The ``limit`` rows of each ``group`` with the smallest ``hash`` (BIGINT, spread evenly and without repeats).
+
+    A first count gives the hash below which each group has about twice as
+    many rows as needed, so only those are ranked, however large the group.
+    """
+    sizes = rows.groupBy(group).agg(F.count("*").alias("size"))
+    # Hashes run from -2^63 to 2^63; 100 more than twice the limit leaves no real chance of too few.
+    share = (F.col("hash").cast("double") / 2.0**64 + 0.5) * F.col("size")
+    few = rows.join(F.broadcast(sizes), group).filter(share <= 2 * limit + 100).drop("size")
+    place = F.row_number().over(Window.partitionBy(group).orderBy("hash"))
+    return few.withColumn("place", place).filter(F.col("place") <= limit).drop("place")

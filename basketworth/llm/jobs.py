@@ -70,8 +70,7 @@ def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learned from the labels of two thirds of them."""
     docs = _table(spark, folder, "documents")
-    labels = _table(spark, folder, "labels").filter(_remainder(3) != 1).select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(docs, _table(spark, folder, "labels").filter(_remainder(3) != 1))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", (_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"), "spans")
 

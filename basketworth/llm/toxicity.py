@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketworth.llm.batches import own_columns, slices, text_bytes
+from basketworth.llm.batches import least_of_each, own_columns, slices, text_bytes
+from basketworth.session import stored
 
 #: Places of the table that holds the weights of features.
 TABLE_BITS = 20
@@ -173,19 +174,26 @@ def label_words(words: Words, toxic: np.ndarray, least_ratio: float = 50.0, leas
     return marked & toxic[words.text]
 
 
-def fit_toxicity(labelled: DataFrame, rows_per_label: int = 1500, longest: int = 20_000) -> ToxicField | None:
-    """Learn from ``labelled`` (doc_id, text, toxic: 0 or 1).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_label: int = 1500, longest: int = 20_000) -> ToxicField | None:
+    """Learn from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic: 0 or 1) marks.
 
     Takes up to ``rows_per_label`` different texts of each label, those with
-    the smallest hashes, from texts of up to ``longest`` bytes.  Without both
-    labels there is no model.
+    the smallest hashes, from texts of up to ``longest`` bytes.  They are chosen
+    by hash and length, so no other text is moved.  Without both labels there
+    is no model.
     """
-    usable = labelled.filter(F.col("toxic").isin(0, 1) & (F.octet_length("text") <= longest)).select("text", "toxic", F.xxhash64("text").alias("hash"))
-    rows = [r for label in (0, 1) for r in usable.filter(F.col("toxic") == label).dropDuplicates(["hash"]).orderBy("hash").limit(rows_per_label).collect()]
-    toxic = np.array([r.toxic == 1 for r in rows], bool)
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("hash"), F.octet_length("text").alias("size"))
+    marks = labels.filter(F.col("toxic").isin(0, 1)).select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
+    different = texts.filter(F.col("size") <= longest).join(marks, "doc_id").groupBy("toxic", "hash").agg(F.min("doc_id").alias("doc_id"))
+    chosen = least_of_each(stored(different, "labelled-hashes"), "toxic", rows_per_label)
+    own = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("hash"), F.col("text").cast("string").alias("text"))
+    rows = own.join(F.broadcast(chosen), ["doc_id", "hash"]).select("toxic", "hash", "text").collect()
+    # A row that occurs more than once counts once; the order makes the fit repeatable.
+    rows = sorted({(r.toxic, r.hash): r.text for r in rows}.items())
+    toxic = np.array([label == 1 for (label, _), _ in rows], bool)
     if toxic.all() or not toxic.any():
         return None
-    words = Words(*text_bytes(pa.array([r.text for r in rows], pa.string())))
+    words = Words(*text_bytes(pa.array([text for _, text in rows], pa.string())))
     return ToxicField(words, label_words(words, toxic))
 
 
