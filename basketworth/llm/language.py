@@ -14,10 +14,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketworth.llm.batches import slices, text_bytes
+from basketworth.llm.batches import least_of_each, own_columns, slices, text_bytes, with_rest
 
 #: Families of common languages by ISO 639-1 code; any other language is a family of its own.
 FAMILIES = {
@@ -31,6 +32,8 @@ FAMILIES = {
 }
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes}
 BUCKETS = 4096
+#: Bytes of letters and of the spaces between them; numbers, addresses and signs say nothing about a language.
+PROSE = np.array([c >= 128 or chr(c).isalpha() or c == 32 for c in range(256)])
 #: Steepness of the curve from a margin to a probability: a margin of 1 is about 95 %.
 STEEP = 3.0
 
@@ -87,6 +90,10 @@ class LanguageModel:
 
     def __init__(self, counts: np.ndarray, languages: np.ndarray):
         rows = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+        # How much likelier each trigram is in each language than among all trigrams alike.
+        self.languages = sorted(set(languages.tolist()))
+        common = np.stack([rows[languages == x].mean(axis=0) for x in self.languages])
+        self.likelier = np.log((common * BUCKETS + 0.05) / 1.05).astype(np.float32)
         self.scale = (rows.std(axis=0) + 1e-4) * np.sqrt(BUCKETS)
         self.mean = rows.mean(axis=0)
         rows = (rows - self.mean) / self.scale
@@ -97,8 +104,8 @@ class LanguageModel:
         self.weights = (lines[:, :-1] / self.scale).astype(np.float32)
         self.offsets = lines[:, -1] - (lines[:, :-1] / self.scale) @ self.mean
 
-    def predict(self, data: np.ndarray, offsets: np.ndarray) -> tuple[list[str], np.ndarray]:
-        """Language and its probability for each text."""
+    def predict(self, data: np.ndarray, offsets: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Language, its probability and the evidence for it, for each text."""
         buckets = trigrams(data)
         size = np.maximum(np.diff(offsets) - 2, 0)
         margins = np.zeros((len(size), len(self.offsets)))
@@ -115,12 +122,16 @@ class LanguageModel:
             at += len(duels.pairs)
             names[own] = np.array(duels.classes, object)[shares.argmax(axis=1)]
             score[own] *= shares.max(axis=1)
-        return names.tolist(), score
+        place = np.array([self.languages.index(x) for x in names], np.int32)
+        prose = PROSE[np.concatenate([data, np.zeros(2, np.uint8)])]
+        likelier = self.likelier[np.repeat(place, np.diff(offsets)), buckets] * (prose[:-2] & prose[1:-1] & prose[2:])
+        sums = np.concatenate([[0.0], np.cumsum(likelier, dtype=np.float64)])
+        return names.tolist(), score, sums[offsets[:-1] + size] - sums[offsets[:-1]]
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        data, offsets = text_bytes(batch.column("text"))
+        data, offsets = text_bytes(pc.utf8_lower(batch.column("text")))
         buckets = trigrams(data)
         rows = [np.bincount(buckets[a:max(a, b - 2)], minlength=BUCKETS).astype(np.float32).tobytes()
                 for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
@@ -131,38 +142,47 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 300) -> Language
     """Learn from ``labelled`` (doc_id, text, lang): up to ``rows_per_language`` documents of each language.
 
     They are those with the smallest hashes of doc_id.  Rows without a
-    language or letters are left out; without any row there is no model.
+    language, letters or doc_id are left out; without any row there is no model.
     """
     usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (usable.select("doc_id", "lang").withColumn("place", F.row_number().over(by_hash))
-              .filter(F.col("place") <= rows_per_language).select("doc_id").distinct())
-    rows = (usable.join(F.broadcast(chosen), "doc_id").select("lang", F.lower("text").alias("text"))
+    ids = usable.filter("doc_id is not null").select("lang", "doc_id", F.xxhash64("doc_id").alias("hash"))
+    chosen = least_of_each(ids, "lang", rows_per_language).select("doc_id").distinct()
+    rows = (usable.join(F.broadcast(chosen), "doc_id").select("lang", F.col("text").cast("string").alias("text"))
             .mapInArrow(_counts, "lang string, counts binary").orderBy("lang", F.xxhash64("counts")).collect())
     if not rows:
         return None
     return LanguageModel(np.stack([np.frombuffer(r.counts, np.float32) for r in rows]).astype(float), np.array([r.lang for r in rows], object))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """doc_id, lang_pred and score (0 to 1) for every row of ``docs`` (doc_id, text).
+def identify_languages(docs: DataFrame, model: LanguageModel | None, rest: bool = False) -> DataFrame:
+    """doc_id, lang_pred, score (0 to 1) and evidence for every row of ``docs`` (doc_id, text).
 
     ``und`` with score 0 stands for a text that is null or has no letters, and
     for any text when there is no model.  Ties go to the first name in order.
     Repeated rows and null ids return as they are.
+
+    ``evidence`` tells whether the text is in that language at all: how many
+    times likelier (as a natural logarithm) its letters are there than if drawn
+    at random.  Far below 0 it is in no known language; short texts
+    give little evidence either way.
+
+    With ``rest``, the text and all other columns return too (see ``own_columns``).
     """
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     held = docs.sparkSession.sparkContext.broadcast(model)
+    own = own_columns(docs, rest).withColumn("lettered", lettered)
+    kept = [c for c in own.columns if c != "lettered" and (rest or c != "text")]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            names, score = ["und"] * batch.num_rows, np.zeros(batch.num_rows)
+            names, score, evidence = ["und"] * batch.num_rows, np.zeros(batch.num_rows), np.zeros(batch.num_rows)
             if held.value is not None:
-                names, score = held.value.predict(*text_bytes(batch.column("text")))
+                names, score, evidence = held.value.predict(*text_bytes(pc.utf8_lower(batch.column("text"))))
                 known = batch.column("lettered").to_numpy(zero_copy_only=False)
-                names, score = [n if k else "und" for n, k in zip(names, known, strict=True)], np.where(known, score, 0.0)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(score)],
-                                             names=["doc_id", "lang_pred", "score"])
+                names = [n if k else "und" for n, k in zip(names, known, strict=True)]
+                score, evidence = np.where(known, score, 0.0), np.where(known, evidence, 0.0)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(names, pa.string()), pa.array(score), pa.array(evidence)],
+                                             names=[*kept, "lang_pred", "score", "evidence"])
 
-    return (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.lower("text").alias("text"), lettered.alias("lettered"))
-            .mapInArrow(predict, "doc_id bigint, lang_pred string, score double"))
+    text = ", text string" if rest else ""
+    return own.mapInArrow(predict, with_rest(f"doc_id bigint{text}, lang_pred string, score double, evidence double", own, after=2))

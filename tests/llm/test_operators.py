@@ -225,11 +225,44 @@ def test_languages_held_out(spark, data_root, none):
     assert language.identify_languages(odd, language.fit_languages(none.withColumn("lang", F.lit("en")))).filter("lang_pred <> 'und'").isEmpty()
 
 
+def test_text_in_no_known_language_has_little_evidence(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    model = language.fit_languages(docs)
+    random.seed(3)
+    # Made up: letters in no order, one repeated letter, and short words that could be anything.
+    texts = ["".join(random.choices("abcdefghijklmnopqrstuvwxyz  ", k=300)), "a" * 300, "ok", "password=8a6bab61dc0d 4532124264652876"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert [r.evidence > -60 for r in language.identify_languages(rows, model).orderBy("doc_id").collect()] == [False, False, True, True]
+    found = language.identify_languages(docs, model, rest=True)
+    assert found.filter("evidence < -60").isEmpty()
+    assert found.select("doc_id", "text", "rest.*").exceptAll(docs.select("doc_id", "text", "lang", "source", "n_chars")).isEmpty()
+
+
+def test_the_whole_pipeline(spark, tmp_path):
+    """A folder of a few made-up documents: what each stage should remove is gone, everything else is packed."""
+    random.seed(8)
+    prose = lambda n, seed: " ".join(random.Random(seed).choices("the river of an old town and its people were there when rain came in spring".split(), k=n))
+    item = " ".join(f"question{k}" for k in range(12))
+    passage = " ".join(random.Random(99).choices("one two three four five six seven eight nine ten".split(), k=60))
+    rows = [(k, prose(80, k), "en") for k in range(1, 9)]
+    rows += [(10, None, "en"), (11, "", "en"), (12, "123 456", "en"), (13, rows[0][1], "en"), (13, rows[0][1], None), (None, rows[1][1], "en"),
+             (20, prose(70, 20) + " " + item, "en"), (21, prose(70, 21) + " " + passage, "en"), (22, prose(70, 22) + " " + passage, "en"),
+             (30, "".join(random.choices("qwxzjkvbpy ", k=400)), None)]
+    docs = spark.createDataFrame([(i, t, lang, "web", None) for i, t, lang in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    docs.repartition(2).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([("q", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in packed} == {*range(1, 9), 20, 21, 22}
+    size = {r.doc_id: r.doc_tokens for r in packed}
+    assert size[22] < size[21] - 40  # the passage stays once
+    assert all(r.offset + r.length <= 4096 for r in packed)
+
+
 def test_toxic_documents_held_out(spark, data_root, docs):
     folder = f"{data_root}/sf0.1"
     texts, labels = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")
     held = F.pmod("doc_id", F.lit(3)) == 1
-    model = toxicity.fit_toxicity(texts.join(labels.filter(~held), "doc_id"))
+    model = toxicity.fit_toxicity(texts, labels.filter(~held))
     got = toxicity.score_toxicity(texts, model).join(labels.filter(held), "doc_id").select("toxic", (F.col("score") >= 0.7).alias("found")).toPandas()
     assert got.found[got.toxic == 1].mean() > 0.8 and got.found[got.toxic == 0].mean() < 0.02
     assert toxicity.score_toxicity(docs, model).filter("score between 0 and 1").count() == len(made_up_texts())
