@@ -15,13 +15,18 @@ from basketworth.llm import decontamination, language, packing, repeats, simhash
 from basketworth.llm.batches import restored
 from basketworth.session import configure, stored
 
+#: A document goes if its letters are e^60 times likelier to be drawn at random than to be in the predicted language.
+LEAST_EVIDENCE = -60.0
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with a language; those without any letters go, short clean texts stay."""
-    model = language.fit_languages(docs)
-    found = language.identify_languages(docs, model)
-    rejected = found.filter("lang_pred = 'und'").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Documents in one of the languages that the corpus is labelled with.
+
+    Those without letters go, and those whose letters do not read like the
+    language predicted for them.  Short texts give little evidence, so they stay.
+    """
+    found = language.identify_languages(docs, language.fit_languages(docs), rest=True)
+    return restored(found.filter((F.col("lang_pred") != "und") & (F.col("evidence") >= LEAST_EVIDENCE)), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,9 +34,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
     # Ids may be null or repeated, so the rows are told apart by a key of their own, stored so that it stays the same.
     rows = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
     groups = simhash.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_key")
+    named = groups.join(rows.select("row_key", "doc_id"), "row_key")
     least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("least")
-    kept = groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(least).select("least.row_key")
-    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
+    first = named.groupBy("component_id").agg(least).select("least.row_key")
+    # As a table of known size, so that texts are only shuffled where the keys are too many to send to every task.
+    others = stored(named.select("row_key").join(first, "row_key", "left_anti"), "near-duplicates")
+    return rows.join(others, "row_key", "left_anti").select(docs.columns)
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
