@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketworth.llm import (
-    decontamination, language, neighbours, packing, repeats, sharding, simhash, toxicity, urls)
+    collocations, decontamination, language, neighbours, packing, repeats, sharding, simhash, toxicity, urls)
 from basketworth.session import configure, stored
 
 SHARDS = 8
@@ -87,3 +87,8 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     hit = decontamination.hit_words()
     return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """For each language the 2000 phrases whose words belong together most."""
+    return collocations.collocations(_table(spark, folder, "documents"))
