@@ -1,10 +1,9 @@
 """Phrases whose words belong together, from sorted streams of phrase counts.
 
 Every word begins one window: itself and up to three words that follow it in
-the same piece of text.  Sorted by their words, windows that begin alike stand
-together, so a single pass over the stream counts all phrases of one to four
-words at once: a phrase ends where the first window differs.  No table of
-phrases is held in memory.
+the same piece of text.  In the order of their words, windows that begin alike
+stand together, so that order is cut into ranges, and each range counts all its
+phrases of one to four words by itself.
 
 Phrases that occur often enough are kept in two orders.  In prefix order
 (sorted from the first word on) a phrase meets its left parts, and what extends
@@ -108,43 +107,59 @@ def _windows(bounds: np.ndarray):
     return windows
 
 
-def _counted(least: int):
-    """Counts of all phrases that windows in sorted order begin with, and of all words as the phrase without words.
+def _counted(least: int, bounds: np.ndarray):
+    """Counts of the phrases in one range of windows, and of all its words as the phrase without words.
 
-    A phrase is whole once the next window begins otherwise, so it is known
-    whether it is too rare.  Only at the ends of a batch or range it may go on
-    elsewhere; there its count is returned however small it is.
+    Windows that begin with one phrase stand side by side in the sorted order,
+    so a phrase is whole in its range and can be dropped if it is too rare.
+    Only phrases that a bound begins with may go on beyond it; their count is
+    returned however small it is.
     """
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = text_bytes(batch.column("words"))
-            if not len(data):
-                continue
-            begin, end, n = offsets[:-1], offsets[1:], batch.column("n").to_numpy()
-            languages = batch.column("lang").dictionary_encode()
-            part, language = batch.column("part").to_numpy(), languages.indices.to_numpy()
-            stretch = np.concatenate([[0], np.cumsum((part[1:] != part[:-1]) | (language[1:] != language[:-1]))])
-            hashes = Hashes(data)
-            # Where each word ends: at the 0 after it or at the end of its window.
-            stops = np.union1d(np.flatnonzero(data == 0), end)
-            first = np.searchsorted(stops, begin, side="right")
-            held = np.searchsorted(stops, end) - first + 1
-            for size in range(WORDS + 1):
-                rows = np.flatnonzero(held >= size)
-                if not len(rows):
-                    continue
-                stop = stops[first[rows] + size - 1] if size else begin[rows]
-                key = hashes.of(begin[rows], stop)
-                runs = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (stretch[rows[1:]] != stretch[rows[:-1]])]))
-                total = np.add.reduceat(n[rows], runs)
-                of = stretch[rows[runs]]
-                change = np.concatenate([[True], of[1:] != of[:-1], [True]])
-                wanted = np.flatnonzero(change[1:] | change[:-1] | (total >= least))
-                at = runs[wanted]
-                yield pa.RecordBatch.from_arrays(
-                    [languages.dictionary.take(pa.array(language[rows[at]])), _gathered(data, begin[rows[at]], stop[at]), pa.array(np.full(len(at), size, np.int32)), pa.array(total[wanted])],
-                    names=["lang", "phrase", "size", "n"])
+    def shared(leading: np.ndarray, bound: bytes) -> np.ndarray:
+        """How many of its first bytes each window has in common with a bound."""
+        same = leading.view(np.uint8).reshape(-1, LEADING) == np.frombuffer(bound.ljust(LEADING, b"\0"), np.uint8)
+        return np.where(same.all(axis=1), len(bound) + (1 << 31), same.argmin(axis=1))
+
+    def counted(windows: pa.Table) -> pa.Table:
+        windows = windows.combine_chunks()
+        data, offsets = text_bytes(windows["words"].chunk(0))
+        begin, end, n = offsets[:-1], offsets[1:], windows["n"].to_numpy()
+        part = windows["part"][0].as_py()
+        languages = windows["lang"].chunk(0).dictionary_encode()
+        language = languages.indices.to_numpy().astype(np.uint64) * FACTOR
+        leading = _leading(data, begin, end)
+        common = np.zeros(len(n), np.int64)
+        for bound in bounds[max(0, part - 1):part + 1]:
+            common = np.maximum(common, shared(leading, bytes(bound)))
+        hashes = Hashes(data)
+        # Where each word ends: at the 0 after it or at the end of its window.
+        stopping = np.append(data == 0, False)
+        stopping[end] = True
+        stops = np.flatnonzero(stopping)
+        last = np.searchsorted(stops, end)
+        first = np.concatenate([[0], last[:-1] + 1])
+
+        rows, found = np.arange(len(n)), []
+        for size in range(WORDS + 1):
+            # A phrase is no more frequent than its beginning, so only rows with a frequent beginning are left.
+            rows = rows[(last - first)[rows] + 1 >= size]
+            if not len(rows):
+                break
+            stop = stops[first[rows] + size - 1] if size else begin[rows]
+            key = hashes.of(begin[rows], stop) + language[rows]
+            order = np.argsort(key)
+            runs = np.flatnonzero(np.concatenate([[True], key[order][1:] != key[order][:-1]]))
+            total = np.add.reduceat(n[rows[order]], runs)
+            open_ended = common[rows] >= stop - begin[rows]
+            wanted = (total >= least) | np.logical_or.reduceat(open_ended[order], runs)
+            at = order[runs[wanted]]
+            found.append(pa.table({"lang": languages.dictionary.take(languages.indices.take(pa.array(rows[at]))), "phrase": _gathered(data, begin[rows[at]], stop[at]),
+                                   "size": pa.array(np.full(len(at), size, np.int32)), "n": pa.array(total[wanted])}))
+            keep = np.zeros(len(rows), bool)
+            keep[order] = np.repeat(wanted, np.diff(np.append(runs, len(rows))))
+            rows = rows[keep]
+        return pa.concat_tables(found)
 
     return counted
 
@@ -166,8 +181,7 @@ def phrase_counts(docs: DataFrame, least: int = 30, range_rows: int = 250_000, s
     ranges = min(len(seen), int((size or 0) // 6 // range_rows)) + 1
     bounds = np.unique(seen[np.arange(1, ranges) * len(seen) // ranges])
     windows = own.mapInArrow(_windows(bounds), schema)
-    ordered = windows.repartition("part").sortWithinPartitions("part", "lang", "words")
-    counts = ordered.mapInArrow(_counted(least), "lang string, phrase binary, size int, n bigint")
+    counts = windows.groupBy("part").applyInArrow(_counted(least, bounds), "lang string, phrase binary, size int, n bigint")
     return counts.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | (F.col("size") == 0))
 
 
