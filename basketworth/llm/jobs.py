@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketworth.llm import (
-    collocations, decontamination, language, neighbours, packing, repeats, sharding, simhash, toxicity, urls)
+    collocations, decontamination, language, near_vectors, neighbours, packing, repeats, sharding, simhash, toxicity, urls)
 from basketworth.session import configure, stored
 
 SHARDS = 8
@@ -92,3 +92,9 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """For each language the 2000 phrases whose words belong together most."""
     return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def group_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every embedding, and whether it is the one to keep."""
+    found = near_vectors.near_vectors(_table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
