@@ -31,6 +31,8 @@ CODE = np.array([c + 32 if 65 <= c <= 90 else c + 1 if c < 9 else c for c in ran
 NUMBERS = np.random.default_rng(11).integers(1, 1 << 63, 256).astype(np.uint64)
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(FACTOR), -1, 1 << 64))
+#: Ends a window; no word has a new line.
+END = 10
 #: Bytes of a window that decide which range it belongs to.
 LEADING = 24
 
@@ -73,11 +75,15 @@ def word_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return words, at[:-1], at[last] - 1, text
 
 
-def _gathered(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Array:
+def _gathered(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some stretches one after the other, and where each begins."""
     length = end - begin
     offsets = np.concatenate([[0], np.cumsum(length)])
-    found = data[np.arange(offsets[-1]) + np.repeat(begin - offsets[:-1], length)]
-    return pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(found)])
+    return data[np.arange(offsets[-1]) + np.repeat(begin - offsets[:-1], length)], offsets
+
+
+def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
 
 
 def _leading(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -86,8 +92,19 @@ def _leading(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray
     return found.view(f"S{LEADING}").ravel()
 
 
+def _starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How every tenth window begins."""
+    for batch in slices(batches, "text"):
+        words, begin, end, _ = word_windows(*text_bytes(batch.column("text")))
+        yield pa.RecordBatch.from_arrays([pa.array(_leading(words, begin[::10], end[::10]).tolist(), pa.binary())], names=["start"])
+
+
 def _windows(bounds: np.ndarray):
-    """Windows with their count in a slice of texts, dealt to ranges; ``bounds`` begin the second and later ranges."""
+    """The windows in a slice of texts, one row for each range and language; ``bounds`` begin the second and later ranges.
+
+    ``words`` has the windows in about their order, which packs them well, with
+    an ``END`` after each; ``counts`` their numbers as 32-bit integers.
+    """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -98,11 +115,19 @@ def _windows(bounds: np.ndarray):
             language = languages.indices.to_numpy(zero_copy_only=False)[text]
             keys = Hashes(words).of(begin, end) + language.astype(np.uint64) * FACTOR
             _, first, count = np.unique(keys, return_index=True, return_counts=True)
-            begin, end = begin[first], end[first]
-            part = np.searchsorted(bounds, _leading(words, begin, end), side="right")
+            leading = _leading(words, begin[first], end[first])
+            order = np.argsort(leading.view(np.uint8).reshape(-1, LEADING)[:, :8].copy().view(">u8").ravel().astype(np.uint64))
+            row = np.searchsorted(bounds, leading, side="right") * len(languages.dictionary) + language[first]
+            order = order[np.argsort(row[order], kind="stable")]
+            first, count, row = first[order], count[order], row[order]
+            runs = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1], [True]]))
+            # Each window with the byte behind it, which becomes its end.
+            found, offsets = _gathered(words, begin[first], end[first] + 1)
+            found[offsets[1:] - 1] = END
+            part, name = np.divmod(row[runs[:-1]], len(languages.dictionary))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(part.astype(np.int32)), languages.dictionary.take(pa.array(language[first])), _gathered(words, begin, end), pa.array(count)],
-                names=["part", "lang", "words", "n"])
+                [pa.array(part.astype(np.int32)), languages.dictionary.take(pa.array(name)), _binary(found, offsets[runs]), _binary(count.astype("<i4").view(np.uint8), runs * 4)],
+                names=["part", "lang", "words", "counts"])
 
     return windows
 
@@ -122,21 +147,21 @@ def _counted(least: int, bounds: np.ndarray):
         return np.where(same.all(axis=1), len(bound) + (1 << 31), same.argmin(axis=1))
 
     def counted(windows: pa.Table) -> pa.Table:
-        windows = windows.combine_chunks()
-        data, offsets = text_bytes(windows["words"].chunk(0))
-        begin, end, n = offsets[:-1], offsets[1:], windows["n"].to_numpy()
+        data, _ = text_bytes(windows["words"].combine_chunks())
+        counts, places = text_bytes(windows["counts"].combine_chunks())
+        end, n = np.flatnonzero(data == END), counts.view("<i4").astype(np.int64)
+        begin = np.concatenate([[0], end[:-1] + 1])
         part = windows["part"][0].as_py()
-        languages = windows["lang"].chunk(0).dictionary_encode()
-        language = languages.indices.to_numpy().astype(np.uint64) * FACTOR
+        languages = windows["lang"].combine_chunks().dictionary_encode()
+        names = np.repeat(languages.indices.to_numpy(), np.diff(places) // 4)
+        language = names.astype(np.uint64) * FACTOR
         leading = _leading(data, begin, end)
         common = np.zeros(len(n), np.int64)
         for bound in bounds[max(0, part - 1):part + 1]:
             common = np.maximum(common, shared(leading, bytes(bound)))
         hashes = Hashes(data)
         # Where each word ends: at the 0 after it or at the end of its window.
-        stopping = np.append(data == 0, False)
-        stopping[end] = True
-        stops = np.flatnonzero(stopping)
+        stops = np.flatnonzero((data == 0) | (data == END))
         last = np.searchsorted(stops, end)
         first = np.concatenate([[0], last[:-1] + 1])
 
@@ -154,7 +179,7 @@ def _counted(least: int, bounds: np.ndarray):
             open_ended = common[rows] >= stop - begin[rows]
             wanted = (total >= least) | np.logical_or.reduceat(open_ended[order], runs)
             at = order[runs[wanted]]
-            found.append(pa.table({"lang": languages.dictionary.take(languages.indices.take(pa.array(rows[at]))), "phrase": _gathered(data, begin[rows[at]], stop[at]),
+            found.append(pa.table({"lang": languages.dictionary.take(pa.array(names[rows[at]])), "phrase": _binary(*_gathered(data, begin[rows[at]], stop[at])),
                                    "size": pa.array(np.full(len(at), size, np.int32)), "n": pa.array(total[wanted])}))
             keep = np.zeros(len(rows), bool)
             keep[order] = np.repeat(wanted, np.diff(np.append(runs, len(rows))))
@@ -173,14 +198,13 @@ def phrase_counts(docs: DataFrame, least: int = 30, range_rows: int = 250_000, s
     even the work is, not the counts.
     """
     own = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-    schema = "part int, lang string, words binary, n bigint"
     rows, size = own.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    sample = own.sample(min(1.0, sample_docs / max(1, rows)), seed=3).withColumn("text", F.substring("text", 1, 4000)).mapInArrow(_windows(np.zeros(0, f"S{LEADING}")), schema)
-    seen = np.sort(np.array([bytes(r.start) for r in sample.select(F.substring("words", 1, LEADING).alias("start")).sample(0.2, seed=4).collect()], f"S{LEADING}"))
+    sample = own.sample(min(1.0, sample_docs / max(1, rows)), seed=3).select(F.substring("text", 1, 4000).alias("text"))
+    seen = np.sort(np.array([bytes(r.start) for r in sample.mapInArrow(_starts, "start binary").collect()], f"S{LEADING}"))
     # About six bytes of text make a word, and so a window.
     ranges = min(len(seen), int((size or 0) // 6 // range_rows)) + 1
     bounds = np.unique(seen[np.arange(1, ranges) * len(seen) // ranges])
-    windows = own.mapInArrow(_windows(bounds), schema)
+    windows = own.mapInArrow(_windows(bounds), "part int, lang string, words binary, counts binary")
     counts = windows.groupBy("part").applyInArrow(_counted(least, bounds), "lang string, phrase binary, size int, n bigint")
     return counts.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | (F.col("size") == 0))
 
