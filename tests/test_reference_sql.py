@@ -2,7 +2,7 @@
 
 import pytest
 
-from basketworth.plans import descriptive, economics, incremental, ingest, predictive, probabilistic, reports
+from basketworth.plans import descriptive, economics, incremental, ingest, marketing, predictive, probabilistic, reports
 from oracle_helpers import compare_frames, duckdb_result
 
 CASES = [
@@ -56,6 +56,8 @@ CASES = [
     (economics.cohort_payback, economics.COHORT_PAYBACK_SQL),
     (economics.customer_net_value, economics.CUSTOMER_NET_VALUE_SQL),
     (economics.category_affinity, economics.CATEGORY_AFFINITY_SQL),
+    (marketing.retention_survival, marketing.RETENTION_SURVIVAL_SQL),
+    (marketing.sales_growth_drivers, marketing.SALES_GROWTH_DRIVERS_SQL),
     (reports.descriptive_clv_report, descriptive.COHORT_CLV_SQL),
     (reports.feature_snapshot_write, reports.FEATURE_SNAPSHOT_SQL),
     (incremental.streaming_customer_summary, descriptive.CUSTOMER_SUMMARY_SQL),
