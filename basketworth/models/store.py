@@ -51,14 +51,14 @@ def store_root(spark: SparkSession) -> str:
 def cached_table(spark: SparkSession, key: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Read the stored table ``key`` or build, write and read it."""
     path = _join(store_root(spark), key)
-    if current_version(spark, path) is None:
+    if read_current(spark, path) is None:
         publish(build(), path)
     return read_current(spark, path)
 
 
 def save_model(spark: SparkSession, model, path: str) -> str:
     """Save a fitted model as a new version at ``path``; a save that breaks off leaves none."""
-    version = _join(path, f"version={new_version()}")
+    version = _join(path, f"version-{new_version()}")
     model.save(version)
     commit(spark, version)
     return version

@@ -1,12 +1,13 @@
-"""Versioned job outputs.
-
-Each write of a table lands in a new folder ``<table>/version=<stamp>`` and
-becomes current once Spark has committed it (``_SUCCESS`` present); readers
-take the newest committed version.  A rerun therefore replaces a table
-atomically from the reader's point of view, a failed run leaves the previous
-version current, and nothing is ever deleted in place.  Partitioned tables
-keep one such version series per partition value, so rewriting one
-partition leaves the others untouched.
+"""Job outputs that replace what an earlier run wrote.
+
+Each write lands in a folder of its own, under a name that readers pass over,
+as all names that begin with ``_``.  Once it is complete, the files of the
+version before are put aside in such a folder, and the new ones take their
+place.  So a plain read of the table's folder gives the newest version alone,
+and nothing is deleted.  ``_SUCCESS`` is moved last: without it, a table is
+not complete.  Rewriting one partition leaves the others untouched.
+
+Saved models keep a folder for each version, of which the newest counts.
 """
 
 from __future__ import annotations
@@ -30,10 +31,29 @@ def new_version() -> str:
 
 
 def publish(df: DataFrame, table_dir: str) -> str:
-    """Write ``df`` as a new version of the table at ``table_dir``; returns its folder."""
-    path = _join(table_dir, f"version={new_version()}")
-    df.write.parquet(path)
-    return path
+    """Write ``df`` as the new content of the table at ``table_dir``; returns that folder."""
+    version = new_version()
+    waiting = _join(table_dir, f"_new-{version}")
+    df.write.parquet(waiting)
+    fs, folder = _fs(df.sparkSession, table_dir)
+    path = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path
+
+    def move(start, end, names: list[str]) -> None:
+        for name in names:
+            if not fs.rename(path(start, name), path(end, name)):
+                raise OSError(f"{name} could not be moved from {start} to {end}")
+
+    def content(of) -> list[str]:
+        names = [s.getPath().getName() for s in fs.listStatus(of)]
+        return [n for n in names if n == "_SUCCESS" or not n.startswith(("_", "."))]
+
+    earlier = path(folder, f"_earlier-{version}")
+    before = content(folder)
+    if before:
+        fs.mkdirs(earlier)
+        move(folder, earlier, sorted(before, key=lambda n: n != "_SUCCESS"))
+    move(path(waiting), folder, sorted(content(path(waiting)), key=lambda n: n == "_SUCCESS"))
+    return table_dir
 
 
 def commit(spark: SparkSession, version: str) -> None:
@@ -43,31 +63,32 @@ def commit(spark: SparkSession, version: str) -> None:
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Folder of the newest committed version, or None."""
+    """Folder of the newest complete version of a saved model, or None."""
     fs, p = _fs(spark, table_dir)
     if not fs.exists(p):
         return None
     committed = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("version="):
+        if st.isDirectory() and name.startswith("version-"):
             if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
                 committed.append(st.getPath().toString())
     return max(committed) if committed else None
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    path = current_version(spark, table_dir)
-    return spark.read.parquet(path) if path else None
+    """The table at ``table_dir``, or None if it was never completely written."""
+    fs, marker = _fs(spark, _join(table_dir, "_SUCCESS"))
+    return spark.read.parquet(table_dir) if fs.exists(marker) else None
 
 
 def publish_partition(df: DataFrame, table_dir: str, column: str, value: str) -> str:
-    """Write ``df`` as a new version of one partition ``column=value`` of a partitioned table."""
+    """Write ``df`` as the new content of one partition ``column=value`` of a partitioned table."""
     return publish(df.drop(column), _join(table_dir, f"{column}={value}"))
 
 
 def read_partitioned(spark: SparkSession, table_dir: str, column: str) -> DataFrame | None:
-    """Union of the current version of every partition, with the partition column restored."""
+    """Union of all complete partitions, with the partition column restored."""
     from pyspark.sql import functions as F
 
     fs, p = _fs(spark, table_dir)
@@ -77,9 +98,9 @@ def read_partitioned(spark: SparkSession, table_dir: str, column: str) -> DataFr
     for st in fs.listStatus(p):
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith(f"{column}="):
-            path = current_version(spark, st.getPath().toString())
-            if path:
-                frames.append(spark.read.parquet(path).withColumn(column, F.lit(name.split("=", 1)[1])))
+            part = read_current(spark, st.getPath().toString())
+            if part is not None:
+                frames.append(part.withColumn(column, F.lit(name.split("=", 1)[1])))
     if not frames:
         return None
     out = frames[0]

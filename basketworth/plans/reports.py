@@ -25,6 +25,7 @@ from basketworth.plans import modeling
 from basketworth.plans.outputs import publish, publish_partition, read_current, read_partitioned
 from basketworth.session import _join, configure, cut_lineage, output_root
 from basketworth.sources.lines import read_basket_lines, valid_lines
+from basketworth.functions.money import exact, exact_sum
 from basketworth.functions.timeparts import elapsed_days, month_end, month_label
 
 
@@ -43,21 +44,21 @@ def descriptive_report(lines: DataFrame, out_dir: str) -> DataFrame:
     basket_months = cut_lineage(
         valid_lines(lines, cluster_by=d.BASKET_KEYS)
         .groupBy("household_key", "basket_id", month_end(F.col("timestamp")).alias("period_end"))
-        .agg(F.sum("sales_value").alias("sales"), F.max("timestamp").alias("last_ts"),
+        .agg(F.sum(exact("sales_value")).alias("sales"), F.max("timestamp").alias("last_ts"),
              F.min("timestamp").alias("first_ts")))
-    monthly = basket_months.groupBy("period_end").agg(F.sum("sales").alias("sales_value"))
+    monthly = basket_months.groupBy("period_end").agg(F.sum("sales").cast("double").alias("sales_value"))
     calendar = monthly.agg(F.min("period_end").alias("lo"), F.max("period_end").alias("hi")).select(
         F.explode(F.sequence(F.trunc("lo", "MM"), F.trunc("hi", "MM"), F.expr("INTERVAL 1 MONTH")))
         .alias("m")).select(F.last_day("m").alias("period_end"))
     monthly_sales = calendar.join(F.broadcast(monthly), "period_end", "left").select(
         "period_end", F.coalesce("sales_value", F.lit(0.0)).alias("sales_value"))
     baskets = basket_months.groupBy("household_key", "basket_id").agg(
-        F.sum("sales").alias("total_sales_basket"), F.max("last_ts").alias("timestamp"),
+        F.sum("sales").cast("double").alias("total_sales_basket"), F.max("last_ts").alias("timestamp"),
         F.min("first_ts").alias("first_line_ts"))
     customers = cut_lineage(baskets.groupBy("household_key").agg(
         elapsed_days(F.min("timestamp"), F.max("timestamp")).alias("time_days"),
         F.count(F.lit(1)).alias("frequency"),
-        F.sum("total_sales_basket").alias("total_sales"),
+        exact_sum("total_sales_basket").alias("total_sales"),
         month_label(F.min("first_line_ts")).alias("start_month"),
     ).withColumn("avg_sales", F.col("total_sales") / F.col("frequency")))
     overall = d.with_formula_clv(d.population_summary_of(customers))

@@ -39,6 +39,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketworth.functions.money import TOTAL_TYPE, exact, or_nothing, total
 from basketworth.functions.timeparts import elapsed_days
 from basketworth.session import _join
 from basketworth.sources.lines import IDENTITY_COLUMNS, valid_lines
@@ -264,7 +265,7 @@ class CustomerSummaryStore(HouseholdStore):
 
     def _unit_deltas(self, new_lines: DataFrame) -> DataFrame:
         return new_lines.groupBy(*self.UNIT_KEYS).agg(
-            F.sum("sales_value").alias("d_total"), F.max("timestamp").alias("d_ts"))
+            total(F.sum(exact("sales_value"))).alias("d_total"), F.max("timestamp").alias("d_ts"))
 
     def _merge_units(self, old: DataFrame | None, deltas: DataFrame) -> DataFrame:
         if old is None:
@@ -277,44 +278,44 @@ class CustomerSummaryStore(HouseholdStore):
         m = o.join(deltas, list(self.UNIT_KEYS), "full")
         return m.select(
             *self.UNIT_KEYS,
-            (F.coalesce("o_total", F.lit(0.0)) + F.coalesce("d_total", F.lit(0.0))).alias("total_sales_basket"),
+            total(or_nothing("o_total") + or_nothing("d_total")).alias("total_sales_basket"),
             F.greatest("o_ts", "d_ts").alias("timestamp"),
             F.col("d_ts").isNotNull().alias("_touched"),
             F.col("o_ts").isNull().alias("_new"),
             F.col("o_ts").alias("_old_ts"),
-            F.coalesce("d_total", F.lit(0.0)).alias("_delta"))
+            or_nothing("d_total").alias("_delta"))
 
     def _summary_update(self, old_summary: DataFrame | None, touched: DataFrame) -> DataFrame:
         moved = (~F.col("_new")) & (F.col("timestamp") > F.col("_old_ts"))
         per = touched.groupBy("household_key").agg(
             F.count(F.when(F.col("_new"), F.lit(1))).alias("d_freq"),
-            F.sum("_delta").alias("d_total"),
+            total(F.sum("_delta")).alias("d_total"),
             F.min(F.when(F.col("_new"), F.col("timestamp"))).alias("new_min"),
             F.max("timestamp").alias("new_max"),
             F.min(F.when(moved, F.col("_old_ts"))).alias("moved_min"))
         if old_summary is None:
             old_summary = self.spark.createDataFrame(
                 [], "household_key bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, frequency bigint, "
-                    "total_sales double")
+                    f"total_sales {TOTAL_TYPE}")
         j = per.join(old_summary, "household_key", "left")
         return j.select(
             "household_key",
             F.least("first_ts", "new_min").alias("first_ts"),
             F.greatest("last_ts", "new_max").alias("last_ts"),
             (F.coalesce("frequency", F.lit(0)) + F.col("d_freq")).cast("bigint").alias("frequency"),
-            (F.coalesce("total_sales", F.lit(0.0)) + F.col("d_total")).alias("total_sales"),
+            total(or_nothing("total_sales") + F.col("d_total")).alias("total_sales"),
             (F.col("moved_min").isNotNull() & F.col("first_ts").isNotNull()
              & (F.col("moved_min") <= F.col("first_ts"))).alias("_recompute"))
 
     def _summarize(self, units: DataFrame) -> DataFrame:
         return units.groupBy("household_key").agg(
             F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"),
-            F.count(F.lit(1)).alias("frequency"), F.sum("total_sales_basket").alias("total_sales"))
+            F.count(F.lit(1)).alias("frequency"), total(F.sum("total_sales_basket")).alias("total_sales"))
 
     def _public(self, state: DataFrame) -> DataFrame:
         return state.select(
             "household_key", elapsed_days(F.col("first_ts"), F.col("last_ts")).alias("time_days"),
-            "frequency", "total_sales", (F.col("total_sales") / F.col("frequency")).alias("avg_sales"))
+            "frequency", F.col("total_sales").cast("double").alias("total_sales"), (F.col("total_sales").cast("double") / F.col("frequency")).alias("avg_sales"))
 
 
 class RfmStore(HouseholdStore):
@@ -326,7 +327,7 @@ class RfmStore(HouseholdStore):
 
     def _unit_deltas(self, new_lines: DataFrame) -> DataFrame:
         return new_lines.groupBy("household_key", F.to_date("timestamp").alias("day")).agg(
-            F.sum("sales_value").alias("d_total"))
+            total(F.sum(exact("sales_value"))).alias("d_total"))
 
     def _merge_units(self, old: DataFrame | None, deltas: DataFrame) -> DataFrame:
         if old is None:
@@ -337,25 +338,25 @@ class RfmStore(HouseholdStore):
         m = o.join(deltas, list(self.UNIT_KEYS), "full")
         return m.select(
             *self.UNIT_KEYS,
-            (F.coalesce("o_total", F.lit(0.0)) + F.coalesce("d_total", F.lit(0.0))).alias("day_total"),
+            total(or_nothing("o_total") + or_nothing("d_total")).alias("day_total"),
             F.col("d_total").isNotNull().alias("_touched"),
             F.col("o_total").isNull().alias("_new"),
-            F.coalesce("d_total", F.lit(0.0)).alias("_delta"))
+            or_nothing("d_total").alias("_delta"))
 
     def _summary_update(self, old_summary: DataFrame | None, touched: DataFrame) -> DataFrame:
         if old_summary is None:
             old_summary = self.spark.createDataFrame(
-                [], "household_key bigint, days bigint, first_day date, latest_day date, total double, "
-                    "first_total double")
+                [], "household_key bigint, days bigint, first_day date, latest_day date, "
+                    f"total {TOTAL_TYPE}, first_total {TOTAL_TYPE}")
         rows = touched.join(old_summary.select("household_key", F.col("first_day").alias("o_first")),
                             "household_key", "left")
         per = rows.groupBy("household_key").agg(
             F.count(F.when(F.col("_new"), F.lit(1))).alias("d_days"),
-            F.sum("_delta").alias("d_total"),
+            total(F.sum("_delta")).alias("d_total"),
             F.min(F.when(F.col("_new"), F.col("day"))).alias("new_min_day"),
             F.min_by("day_total", F.when(F.col("_new"), F.col("day"))).alias("new_min_total"),
             F.max("day").alias("new_max_day"),
-            F.sum(F.when(F.col("day") == F.col("o_first"), F.col("_delta"))).alias("d_first"))
+            total(F.sum(F.when(F.col("day") == F.col("o_first"), F.col("_delta")))).alias("d_first"))
         j = per.join(old_summary, "household_key", "left")
         earlier = F.col("first_day").isNull() | (F.col("new_min_day") < F.col("first_day"))
         return j.select(
@@ -363,15 +364,15 @@ class RfmStore(HouseholdStore):
             (F.coalesce("days", F.lit(0)) + F.col("d_days")).cast("bigint").alias("days"),
             F.least("first_day", "new_min_day").alias("first_day"),
             F.greatest("latest_day", "new_max_day").alias("latest_day"),
-            (F.coalesce("total", F.lit(0.0)) + F.col("d_total")).alias("total"),
+            total(or_nothing("total") + F.col("d_total")).alias("total"),
             F.when(earlier, F.col("new_min_total"))
-            .otherwise(F.col("first_total") + F.coalesce("d_first", F.lit(0.0))).alias("first_total"),
+            .otherwise(total(F.col("first_total") + or_nothing("d_first"))).alias("first_total"),
             F.lit(False).alias("_recompute"))
 
     def _summarize(self, units: DataFrame) -> DataFrame:
         return units.groupBy("household_key").agg(
             F.count(F.lit(1)).alias("days"), F.min("day").alias("first_day"), F.max("day").alias("latest_day"),
-            F.sum("day_total").alias("total"), F.min_by("day_total", "day").alias("first_total"))
+            total(F.sum("day_total")).alias("total"), F.min_by("day_total", "day").alias("first_total"))
 
     def _public(self, state: DataFrame) -> DataFrame:
         x = F.col("days") - F.lit(1)
@@ -379,7 +380,7 @@ class RfmStore(HouseholdStore):
             "household_key", x.cast("bigint").alias("frequency"),
             F.datediff("latest_day", "first_day").cast("bigint").alias("recency"),
             "first_day", "latest_day",
-            F.when(x > 0, (F.col("total") - F.col("first_total")) / x).otherwise(F.lit(0.0))
+            F.when(x > 0, (F.col("total") - F.col("first_total")).cast("double") / x).otherwise(F.lit(0.0))
             .alias("monetary_value"))
 
     def rfm(self) -> DataFrame | None:

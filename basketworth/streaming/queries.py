@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketworth.functions.money import exact_sum
 from basketworth.functions.timeparts import month_end
 from basketworth.plans.outputs import publish, read_current
 from basketworth.session import _join
@@ -66,7 +67,7 @@ def monthly_sales_stream(lines: DataFrame, out_dir: str, checkpoint: str, availa
     monthly = (lines.where(is_valid_line()).select(*IDENTITY_COLUMNS)
                .dropDuplicates(IDENTITY_COLUMNS)
                .groupBy(month_end(F.col("timestamp")).alias("period_end"))
-               .agg(F.sum("sales_value").alias("sales_value")))
+               .agg(exact_sum("sales_value").alias("sales_value")))
     writer = (monthly.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, _batch_id: publish(df, out_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -8,7 +8,7 @@ from basketworth.operators import descriptive as d
 from basketworth.operators import rfm
 from basketworth.sources.lines import LINE_SCHEMA, read_basket_lines
 from basketworth.streaming import queries as sq
-from basketworth.streaming.incremental import CustomerSummaryStore, upsert_by_load_date
+from basketworth.streaming.incremental import CustomerSummaryStore, RfmStore, upsert_by_load_date
 
 
 def _rows(df, key="household_key"):
@@ -125,3 +125,16 @@ def test_rows_that_arrive_later_on_a_merged_date_count(spark, scratch_dir):
     rows = [(1, k, dt.datetime(2023, 1, k), 5.0 + 2 * (k - 1), "MILK", 1, 1, 1, dt.datetime(2023, 2, 1)) for k in (1, 2)]
     upsert_by_load_date(spark, spark.createDataFrame(rows[:1], LINE_SCHEMA), scratch_dir)
     assert upsert_by_load_date(spark, spark.createDataFrame(rows, LINE_SCHEMA), scratch_dir).summary().first()["total_sales"] == 12.0
+
+
+def test_a_purchase_and_its_return_leave_nothing(spark, scratch_dir):
+    """Money is kept exactly, however it arrives: 0.1 + 0.2 - 0.3 is 0."""
+    rows = [(1, 1, "2024-01-01 10:00:00", 5.0), (1, 2, "2024-01-02 10:00:00", 0.1), (1, 2, "2024-01-02 10:01:00", 0.2), (1, 3, "2024-01-02 12:00:00", -0.3)]
+    loaded = dt.datetime(2024, 2, 1)
+    lines = [spark.createDataFrame([(h, b, dt.datetime.fromisoformat(t), v, "x", 1, 1, 1, loaded)], LINE_SCHEMA) for h, b, t, v in rows]
+    rfm, summary = RfmStore(spark, f"{scratch_dir}/rfm"), CustomerSummaryStore(spark, f"{scratch_dir}/summary")
+    for line in lines:
+        rfm.merge(line)
+        summary.merge(line)
+    assert rfm.rfm().first()["monetary_value"] == 0.0
+    assert summary.summary().first()["total_sales"] == 5.0
