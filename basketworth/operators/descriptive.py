@@ -171,9 +171,9 @@ def monthly_sales(lines: DataFrame) -> DataFrame:
 def total_sales(lines: DataFrame) -> DataFrame:
     """Headline totals: lines, distinct baskets, households, sales and time range.
 
-    Built from basket rows, not lines: one roll-up per household and one per
-    basket id (a basket id can appear under two households in dirty feeds),
-    each a partially aggregated exchange of the much smaller basket table.
+    Built from basket rows, not lines: one roll-up per household, a partially
+    aggregated exchange of the much smaller basket table.  Baskets are counted
+    by id alone, since an id can appear under two households in dirty feeds.
     """
     baskets = basket_totals(lines, with_first_line=True)
     per_household = baskets.groupBy("household_key").agg(
@@ -186,8 +186,8 @@ def total_sales(lines: DataFrame) -> DataFrame:
         exact_sum("total_sales").alias("total_sales"),
         F.min("first_timestamp").alias("first_timestamp"),
         F.max("last_timestamp").alias("last_timestamp"))
-    distinct_baskets = baskets.groupBy("basket_id").agg(F.count(F.lit(1)).alias("_n")).agg(
-        F.count(F.lit(1)).alias("baskets"))
+    # Copies of a line do not change which baskets there are, so their ids are collected before any shuffle.
+    distinct_baskets = valid_rows(lines).select("basket_id").distinct().agg(F.count(F.lit(1)).alias("baskets"))
     return totals.crossJoin(distinct_baskets).select(
         "lines", "baskets", "households", "total_sales", "first_timestamp", "last_timestamp")
 

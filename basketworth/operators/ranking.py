@@ -100,6 +100,6 @@ def group_rank(df: DataFrame, group: str, order: Sequence[Column | str], name: s
     """
     ranked = global_rank(df, [F.col(group), *_order_columns(order)], name="_global_rank")
     starts = ranked.groupBy(group).agg(F.min("_global_rank").alias("_group_start"))
-    return (ranked.join(F.broadcast(starts), group)
+    return (ranked.join(starts, group)
             .withColumn(name, (F.col("_global_rank") - F.col("_group_start") + F.lit(1)).cast("bigint"))
             .drop("_global_rank", "_group_start"))
