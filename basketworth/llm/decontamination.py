@@ -6,12 +6,15 @@ that ends there also stands in some item.  Runs as long as a window mark their
 words as hit and name the items.
 
 The automaton is held by every task, so its size is bounded: a larger
-benchmark is dealt into several automata, which read the documents in turn.
+benchmark is dealt into several automata, which read the documents one after
+another.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from array import array
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -20,12 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketworth.llm.batches import own_columns, restored, slices, with_rest
+from basketworth.session import stored
 
 #: Bytes of item text in one automaton.
 AUTOMATON_BYTES = 20_000_000
 #: A-Z become a-z; ASCII characters other than letters and digits become spaces.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
-BIGRAM_BITS = 22
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -33,81 +36,126 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class SuffixAutomaton:
-    """All runs of words in a set of items; state 0 is the empty run."""
+    """All runs of words in a set of items; state 0 is the empty run.
+
+    Most states have one move only.  It stands in two arrays beside the state,
+    all further moves in one sorted array, so a word of item text takes some
+    tens of bytes.
+    """
 
     def __init__(self, items: list[tuple[str | None, str | None]], window: int):
         self.window = window
         self.vocabulary: dict[bytes, int] = {}
-        texts = [(name, [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words_of(text)]) for name, text in items]
+        number = self.vocabulary
+        texts = [(name, array("i", [number.setdefault(w, len(number) + 1) for w in words_of(text)])) for name, text in items]
         texts = [(name, ids) for name, ids in texts if ids]
-        self.base = len(self.vocabulary) + 1
-        self.length, self.link, moves = [0], [-1], [{}]
-        ends: dict[int, set] = {}
-        for name, ids in texts:
-            state = 0
-            for word in ids:
-                state = self._extend(moves, state, word)
-            if len(ids) < window:
-                ends.setdefault(state, set()).add(name)
-        self.items: list[set] = [set() for _ in moves]
-        for name, ids in texts:
+        self.base = len(number) + 1
+        self.length, self.link = array("i", [0]), array("i", [-1])
+        self.word, self.to = array("i", [0]), array("i", [0])
+        more: dict[int, dict[int, int]] = {}
+        for _, ids in texts:
             state = 0
             for word in ids:
-                state = moves[state][word]
-                self.items[state].add(name)
-        for state in sorted(range(1, len(moves)), key=lambda s: -self.length[s]):
-            if self.length[self.link[state]] >= window:
-                self.items[self.link[state]] |= self.items[state]
-        # Items shorter than a window count as a whole: those that end with a state's run.
-        self.short: list[tuple] = [()] * len(moves)
-        for state in sorted(range(1, len(moves)), key=lambda s: self.length[s]):
-            own = ((self.length[state], frozenset(ends[state])),) if state in ends else ()
-            self.short[state] = own + self.short[self.link[state]]
-        self.moves = {state * self.base + word: to for state, row in enumerate(moves) for word, to in row.items()}
+                state = self._extend(more, state, word)
+        keys = np.fromiter((state * self.base + word for state, row in more.items() for word in row), np.int64)
+        targets = np.fromiter((to for row in more.values() for to in row.values()), np.int32)
+        more.clear()
+        order = np.argsort(keys)
+        self.keys = array("q", keys[order].tobytes())
+        self.keys.append((1 << 63) - 1)
+        self.targets = array("i", targets[order].tobytes())
+        self._name_items(texts)
         self.least = min([window, *(len(ids) for _, ids in texts)])
-        self.pairs = np.zeros(1 << BIGRAM_BITS, bool)
+        self.pairs = np.zeros(1 << max(16, (8 * sum(len(ids) for _, ids in texts)).bit_length()), bool)
         for _, ids in texts:
             self.pairs[self._pair(np.array(ids, np.int64))] = True
 
-    @staticmethod
-    def _pair(ids: np.ndarray) -> np.ndarray:
-        return (ids[:-1] * 1_000_003 + ids[1:]) & ((1 << BIGRAM_BITS) - 1)
+    def _pair(self, ids: np.ndarray) -> np.ndarray:
+        return (ids[:-1] * 1_000_003 + ids[1:]) & (len(self.pairs) - 1)
+
+    def _extend(self, more: dict[int, dict[int, int]], last: int, word: int) -> int:
+        """Add the run that ends in state ``last``, followed by ``word``; returns its state."""
+        length, link, first, to = self.length, self.link, self.word, self.to
+
+        def move(state: int) -> int | None:
+            return to[state] if first[state] == word else more[state].get(word) if state in more else None
 
-    def _extend(self, moves: list[dict], last: int, word: int) -> int:
-        length, link = self.length, self.link
-        known = moves[last].get(word)
-        if known is not None and length[known] == length[last] + 1:
-            return known
+        def add(state_length: int, state_link: int, state_word: int = 0, state_to: int = 0) -> int:
+            for column, value in ((length, state_length), (link, state_link), (first, state_word), (to, state_to)):
+                column.append(value)
+            return len(length) - 1
+
+        at, known, new = last, move(last), None
         if known is None:
-            new = len(moves)
-            moves.append({})
-            length.append(length[last] + 1)
-            link.append(0)
-            at = last
-            while at >= 0 and word not in moves[at]:
-                moves[at][word] = new
+            new = add(length[last] + 1, 0)
+            while at >= 0 and (known := move(at)) is None:
+                if first[at]:
+                    more.setdefault(at, {})[word] = new
+                else:
+                    first[at], to[at] = word, new
                 at = link[at]
             if at < 0:
                 return new
-            known = moves[at][word]
-            if length[known] == length[at] + 1:
-                link[new] = known
-                return new
-        else:
-            new, at = None, last
-        copy = len(moves)
-        moves.append(dict(moves[known]))
-        length.append(length[at] + 1)
-        link.append(link[known])
-        link[known] = copy
-        while at >= 0 and moves[at].get(word) == known:
-            moves[at][word] = copy
+        if length[known] == length[at] + 1:
+            if new is None:
+                return known
+            link[new] = known
+            return new
+        # The known state also stands for longer runs, which do not end here: part them.
+        part = add(length[at] + 1, link[known], first[known], to[known])
+        if known in more:
+            more[part] = dict(more[known])
+        link[known] = part
+        while at >= 0 and move(at) == known:
+            if first[at] == word:
+                to[at] = part
+            else:
+                more[at][word] = part
             at = link[at]
         if new is None:
-            return copy
-        link[new] = copy
+            return part
+        link[new] = part
         return new
 
+    def _move(self, state: int, word: int) -> int:
+        """The state after one more word; -1 if no item goes on like that."""
+        if self.word[state] == word:
+            return self.to[state]
+        key = state * self.base + word
+        at = bisect_left(self.keys, key)
+        return self.targets[at] if self.keys[at] == key else -1
+
+    def _name_items(self, texts: list[tuple[str | None, array]]) -> None:
+        """Tell for each state which items hold its run."""
+        self.names = [name for name, _ in texts]
+        ends: dict[int, set] = {}
+        reached = array("i")
+        for name, ids in texts:
+            state = 0
+            for word in ids:
+                state = self._move(state, word)
+                reached.append(state)
+            if len(ids) < self.window:
+                ends.setdefault(state, set()).add(name)
+        length, link = np.array(self.length), np.array(self.link)
+        own = np.arange(len(length), dtype=np.int32)
+        # The shortest run of at least a window that ends a state's run: whatever holds the longer one holds it too.
+        top = _followed(np.where((link > 0) & (length[link] >= self.window), link, own))
+        item = np.repeat(np.arange(len(texts)), [len(ids) for _, ids in texts])
+        states = np.array(reached)
+        long = length[states] >= self.window
+        held = np.unique(top[states[long]].astype(np.int64) * len(texts) + item[long])
+        self.top, self.held = array("i", top.tobytes()), array("q", held.tobytes())
+        # Items shorter than a window count as a whole: the longest one that ends a state's run, or state 0.
+        marked = np.zeros(len(length), bool)
+        marked[list(ends)] = True
+        self.ends, self.short = ends, array("i", _followed(np.where(marked | (own == 0), own, link)).astype(np.int32).tobytes())
+
+    def _holders(self, top: int) -> list[str | None]:
+        count = len(self.names)
+        begin, end = bisect_left(self.held, top * count), bisect_left(self.held, (top + 1) * count)
+        return [self.names[key - top * count] for key in self.held[begin:end]]
+
     def candidates(self, ids: np.ndarray) -> Iterator[tuple[int, int]]:
         """Stretches in which all pairs of neighbouring words occur in items; nothing else can match."""
         good = ids > 0
@@ -121,24 +169,32 @@ class SuffixAutomaton:
         long = ends - begins >= self.least
         return zip(begins[long].tolist(), ends[long].tolist(), strict=True)
 
-    def hits(self, ids: np.ndarray, begin: int, end: int) -> Iterator[tuple[int, int, set]]:
+    def hits(self, ids: np.ndarray, begin: int, end: int) -> Iterator[tuple[int, int, Iterable]]:
         """Matched runs (first and last word) with the items that hold them."""
-        moves, link, lengths, base, state, run = self.moves, self.link, self.length, self.base, 0, 0
+        link, lengths, state, run, named = self.link, self.length, 0, 0, -1
         for at, word in enumerate(ids[begin:end].tolist(), begin):
-            to = moves.get(state * base + word)
-            while to is None and state:
+            to = self._move(state, word)
+            while to < 0 and state:
                 state = link[state]
                 run = lengths[state]
-                to = moves.get(state * base + word)
-            state, run = (to, run + 1) if to is not None else (0, 0)
+                to = self._move(state, word)
+            state, run = (to, run + 1) if to >= 0 else (0, 0)
             if run >= self.window:
-                top = state
-                while lengths[link[top]] >= self.window:
-                    top = link[top]
-                yield at - run + 1, at, self.items[top]
-            for size, names in self.short[state]:
-                if size <= run:
-                    yield at - size + 1, at, names
+                top = self.top[state]
+                yield at - run + 1, at, self._holders(top) if top != named else ()
+                named = top
+            short = self.short[state]
+            while short:
+                if lengths[short] <= run:
+                    yield at - lengths[short] + 1, at, self.ends[short]
+                short = self.short[link[short]]
+
+
+def _followed(step: np.ndarray) -> np.ndarray:
+    """Where each state ends up if steps are followed until one leads to itself."""
+    while not np.array_equal(further := step[step], step):
+        step = further
+    return step
 
 
 HITS = "array<struct<first: bigint, last: bigint>>"
@@ -173,7 +229,7 @@ def _scan(automaton, keep_text: bool):
                 k = int(np.searchsorted(begins, begin, side="right")) - 1
                 for first, last, names in auto.hits(ids, begin, end):
                     spans[k].append((first - int(begins[k]), last - int(begins[k])))
-                    items[k] |= names
+                    items[k].update(names)
             columns = {"doc_id": batch.column("doc_id"), "n_words": pa.array(counts),
                        "hits": pa.array([_merged(s) for s in spans], HITS_TYPE),
                        "items": pa.array([sorted(x for x in i if x is not None) for i in items], pa.list_(pa.string()))}
@@ -206,6 +262,9 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 10, keep_tex
         text = keep_text or part < parts - 1
         schema = with_rest(f"doc_id bigint, n_words bigint, hits {HITS}, items array<string>" + ", text string" * text, found)
         found = found.drop("n_words").mapInArrow(_scan(automaton, text), schema)
+        if part < parts - 1:  # so that no task holds two automata
+            found = stored(found, "hits")
+            automaton.unpersist()
     return found
 
 

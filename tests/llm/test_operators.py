@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import pickle
 import re
 
 import numpy as np
@@ -166,6 +167,12 @@ def test_benchmark_hits_equal_a_plain_search(spark, docs, none, automaton_bytes)
     assert decontamination.benchmark_hits(none, table).count() == 0
 
 
+def test_an_automaton_takes_some_tens_of_bytes_for_each_word():
+    words = np.random.default_rng(5).zipf(1.3, 60_000) % 5000
+    items = [(str(k), " ".join(map(str, words[k:k + 300]))) for k in range(0, len(words), 300)]
+    assert len(pickle.dumps(decontamination.SuffixAutomaton(items, 10))) < 100 * len(words)
+
+
 def test_decontaminated_documents_keep_all_else(spark):
     item = " ".join(f"w{k}" for k in range(12))
     docs = spark.createDataFrame([(1, "Before: " + " ".join(["clean"] * 20) + f" {item}! After.", 5), (2, item, 6), (3, None, 7)], "doc_id int, text string, rest int")
