@@ -11,12 +11,10 @@ starting offset.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from basketworth.session import stored
 
@@ -28,50 +26,34 @@ def _order_columns(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
+def _placed(df: DataFrame, order: Sequence[Column | str], partitions: int | None) -> DataFrame:
+    """The rows in range partitions of ``order``, each with its partition and its place."""
+    cols = _order_columns(order)
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
+    ranged = df.repartitionByRange(n_parts, *cols).sortWithinPartitions(*cols)
+    # Spark's row ids hold the partition in the upper bits and the position within it below.
+    return stored(ranged.withColumn(_LOCAL, F.monotonically_increasing_id()), "ranked").withColumn(_PART, F.shiftright(_LOCAL, 33))
+
+
 def running_totals(df: DataFrame, order: Sequence[Column | str], values: dict[str, str],
                    partitions: int | None = None) -> DataFrame:
     """Append inclusive running sums of ``values`` ({output: input column}) in ``order``.
 
     ``order`` must be a total order.  Each range partition computes its local
-    cumulative sums; a broadcast table with one row per partition supplies
+    cumulative sums; a table with one row per partition supplies
     the totals of all earlier partitions.
     """
-    cols = _order_columns(order)
-    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
-    ranged = df.repartitionByRange(n_parts, *cols).sortWithinPartitions(*cols)
-    local_names = {out: f"_local_{out}" for out in values}
-    schema = T.StructType(ranged.schema.fields + [T.StructField(_PART, T.IntegerType())] + [
-        T.StructField(local_names[out], T.DoubleType() if _is_fractional(ranged, src) else T.LongType())
-        for out, src in values.items()])
-
-    def accumulate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        carry = {out: 0 for out in values}
-        for batch in batches:
-            batch[_PART] = pid
-            for out, src in values.items():
-                run = batch[src].fillna(0).cumsum() + carry[out]
-                if len(run):
-                    carry[out] = run.iloc[-1]
-                batch[local_names[out]] = run
-            yield batch
-
-    local = ranged.mapInPandas(accumulate, schema).cache()
-    offsets = local.groupBy(_PART).agg(*[F.sum(F.coalesce(F.col(src), F.lit(0))).alias(f"_tot_{out}")
-                                         for out, src in values.items()])
+    placed = _placed(df, order, partitions)
+    so_far = Window.partitionBy(_PART).orderBy(_LOCAL)
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = offsets.select(_PART, *[F.coalesce(F.sum(f"_tot_{out}").over(before), F.lit(0))
-                                      .alias(f"_off_{out}") for out in values])
-    joined = local.join(F.broadcast(offsets), _PART)
-    for out in values:
-        joined = joined.withColumn(out, F.col(f"_off_{out}") + F.col(local_names[out]))
-    return joined.drop(_PART, *local_names.values(), *[f"_off_{out}" for out in values])
 
+    def nothing_added(sums: Column) -> Column:
+        return F.coalesce(sums, F.lit(0))
 
-def _is_fractional(df: DataFrame, column: str) -> bool:
-    return isinstance(df.schema[column].dataType, (T.DoubleType, T.FloatType, T.DecimalType))
+    offsets = placed.groupBy(_PART).agg(*[F.sum(src).alias(f"_tot_{out}") for out, src in values.items()])
+    offsets = offsets.select(_PART, *[nothing_added(F.sum(f"_tot_{out}").over(before)).alias(f"_off_{out}") for out in values])
+    sums = {out: F.col(f"_off_{out}") + nothing_added(F.sum(src).over(so_far)) for out, src in values.items()}
+    return placed.join(offsets, _PART).withColumns(sums).drop(_PART, _LOCAL, *[f"_off_{out}" for out in values])
 
 
 def global_rank(df: DataFrame, order: Sequence[Column | str], name: str = "rank",
@@ -80,11 +62,7 @@ def global_rank(df: DataFrame, order: Sequence[Column | str], name: str = "rank"
 
     ``order`` must be a total order (end it with a unique key).
     """
-    cols = _order_columns(order)
-    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
-    ranged = df.repartitionByRange(n_parts, *cols).sortWithinPartitions(*cols)
-    # Spark's row ids hold the partition in the upper bits and the position within it below.
-    placed = stored(ranged.withColumn(_LOCAL, F.monotonically_increasing_id()), "ranked").withColumn(_PART, F.shiftright(_LOCAL, 33))
+    placed = _placed(df, order, partitions)
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = placed.groupBy(_PART).count().select(_PART, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
     position = F.col(_LOCAL).bitwiseAND(F.lit((1 << 33) - 1))

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketworth.functions.money import exact
 from basketworth.functions.timeparts import month_label
 from basketworth.models import bgnbd, gamma_gamma
 from basketworth.operators.ranking import global_rank
-from basketworth.operators.rfm import RFM_COLUMNS
+from basketworth.operators.rfm import RFM_COLUMNS, daily_totals, eligible_customers, rfm_from_daily
+from basketworth.session import stored
 
 # Parameter sets used to score at fixed, known values (BG/NBD r, alpha in days,
 # a, b; Gamma-Gamma p, q, gamma).
@@ -72,6 +74,27 @@ def discounted_clv(rfm: DataFrame, bg_params=FIXED_BGNBD, gg_params=FIXED_GAMMA_
         "predicted_clv_3mo", discounted_clv_column(bg_params, gg_params, months, discount_rate))
 
 
+def value_refresh(lines: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Three-month CLV of each household before and after a delivery of typed lines.
+
+    Every delivered line counts, also one that equals a known line.  A value is
+    null where the household is not eligible.  Lines are shuffled once, for
+    the totals of each day; all else works on those.
+    """
+    known = stored(daily_totals(lines), "daily-totals")
+    new = stored(delivered.groupBy("household_key", F.to_date("timestamp").alias("day")).agg(
+        F.sum(exact("sales_value")).alias("day_total"), F.count("*").alias("new_lines")), "delivered-totals")
+    both = known.unionByName(new.drop("new_lines")).groupBy("household_key", "day").agg(F.sum("day_total").alias("day_total"))
+
+    def clv(daily: DataFrame, name: str) -> DataFrame:
+        rfm = rfm_from_daily(daily, daily.agg(F.max("day").alias("last_day")))
+        return discounted_clv(eligible_customers(rfm)).select("household_key", F.col("predicted_clv_3mo").alias(name))
+
+    households = known.select("household_key", F.lit(0).cast("bigint").alias("new_lines")).unionByName(new.select("household_key", "new_lines"))
+    return (households.groupBy("household_key").agg(F.sum("new_lines").alias("delivered_lines"))
+            .join(clv(known, "clv_before"), "household_key", "left").join(clv(both, "clv_after"), "household_key", "left"))
+
+
 def with_predicted_profit(clv: DataFrame, margin: float = MARGIN) -> DataFrame:
     return clv.withColumn("predicted_profit_3mo", F.col("predicted_clv_3mo") * F.lit(margin))
 

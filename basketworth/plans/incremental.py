@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketworth.models.store import input_fingerprint
+from basketworth.plans.reference_sql import VALID_LINES_CTE
 from basketworth.session import _join, configure, output_root
 from basketworth.sources.lines import table_path
 from basketworth.streaming import queries as sq
@@ -39,12 +40,20 @@ def streaming_rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                               file_glob=_LINES_FILE)
 
 
-def _streaming_monthly_sales_sql() -> str:
-    from basketworth.plans.reference_sql import VALID_LINES_CTE
+def silent_household_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households silent for longer than ever before, kept current as lines arrive."""
+    configure(spark)
+    return sq.run_silent_household_alerts(spark, data_dir, _work_dir(spark, "silent_household_alerts", data_dir),
+                                          file_glob=_LINES_FILE)
+
 
-    return f"""WITH {VALID_LINES_CTE}
+STREAMING_MONTHLY_SALES_SQL = f"""WITH {VALID_LINES_CTE}
 SELECT last_day(CAST("timestamp" AS DATE)) AS period_end, SUM(sales_value) AS sales_value
 FROM valid GROUP BY 1"""
 
-
-STREAMING_MONTHLY_SALES_SQL = _streaming_monthly_sales_sql()
+SILENT_HOUSEHOLD_ALERTS_SQL = f"""WITH {VALID_LINES_CTE},
+dates AS (SELECT DISTINCT household_key, CAST("timestamp" AS DATE) AS day FROM valid),
+gaps AS (SELECT *, day - LAG(day) OVER (PARTITION BY household_key ORDER BY day) AS gap FROM dates),
+households AS (SELECT household_key, MAX(day) AS last_purchase_date, MAX(gap) AS longest_gap FROM gaps GROUP BY 1)
+SELECT household_key, last_purchase_date, longest_gap, last_purchase_date + CAST(longest_gap + 1 AS INTEGER) AS overdue_since
+FROM households WHERE last_purchase_date + CAST(longest_gap + 1 AS INTEGER) <= (SELECT MAX(day) FROM dates)"""

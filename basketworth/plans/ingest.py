@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from basketworth.operators.value import value_refresh
+from basketworth.plans.outputs import publish, read_current
+from basketworth.plans.probabilistic import DISCOUNTED_CLV_SQL
+from basketworth.plans.reference_sql import VALID_LINES_CTE
 from basketworth.session import _join, configure, output_root
 from basketworth.sources import landing
 from basketworth.sources.catalog import enrich_lines_with_catalog as _enrich
@@ -30,28 +35,33 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _append_new(df: DataFrame, path: str, columns: list[str]) -> None:
-    """Append rows of ``df`` not already stored at ``path`` (null-safe on ``columns``)."""
+def _append_new(df: DataFrame, path: str, months: list[str]) -> None:
+    """Append rows of ``df`` not already stored at ``path`` (null-safe on all columns).
+
+    Rows lie in folders by month of delivery, and only those in ``months`` are read.
+    """
     spark = df.sparkSession
     if _path_exists(spark, path):
-        stored = spark.read.parquet(path).select(*columns)
-        cond = [df[c].eqNullSafe(stored[c]) for c in columns]
+        # The schema is given because a delivery without such rows leaves a folder without files.
+        stored = spark.read.schema(T.StructType([*df.schema, T.StructField("delivered", T.StringType())])).parquet(path)
+        stored = stored.where(F.col("delivered").isin(months)).select(*df.columns)
+        cond = [df[c].eqNullSafe(stored[c]) for c in df.columns]
         df = df.join(stored, cond, "left_anti")
-    df.write.mode("append").parquet(path)
+    df.withColumn("delivered", landing.delivery_month()).write.mode("append").partitionBy("delivered").parquet(path)
 
 
 def ingest_landing(spark: SparkSession, raw: DataFrame, typed_path: str, quarantine_path: str) -> DataFrame:
     """Type landing rows, quarantine unusable ones, append new clean rows to the typed table.
 
     Re-delivered rows are counted once, and rerunning over the same files adds
-    nothing to either output (rows already stored are anti-joined away).
+    nothing to either output (rows already stored are anti-joined away).  Both
+    outputs have the month of delivery as a further column, ``delivered``.
     Returns the clean, de-duplicated rows of this input.
     """
-    parsed = landing.parse_landing(raw)
-    clean = landing.clean_rows(parsed)
-    _append_new(landing.quarantine_rows(raw), quarantine_path,
-                [*landing.LANDING_SCHEMA.fieldNames(), "reject_reason"])
-    _append_new(clean, typed_path, landing.PARSED_COLUMNS)
+    months = [r[0] for r in raw.select(landing.delivery_month()).distinct().collect()]
+    clean = landing.clean_rows(landing.parse_landing(raw))
+    _append_new(landing.quarantine_rows(raw), quarantine_path, months)
+    _append_new(clean, typed_path, months)
     return clean
 
 
@@ -63,6 +73,14 @@ def landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
                           _join(base, "typed_lines"), _join(base, "quarantine"))
 
 
+def delivery_value_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the landing files in and write how the predicted value of each household changes."""
+    delivered = landing_ingest(spark, data_dir)
+    out_dir = _join(_join(output_root(spark), "delivery_value_refresh"), "households")
+    publish(value_refresh(read_basket_lines(spark, data_dir), delivered), out_dir)
+    return read_current(spark, out_dir)
+
+
 def enrich_lines_with_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with the catalog's category, department and a mismatch flag."""
     configure(spark)
@@ -108,6 +126,19 @@ SELECT DISTINCT source_file, line_no, household_key, basket_id, "timestamp", sal
        product_id
 FROM parsed WHERE reject_reason IS NULL"""
 
+_WITH_DELIVERY = """valid AS (SELECT household_key, "timestamp", sales_value FROM known
+          UNION ALL SELECT household_key, "timestamp", sales_value FROM delivered)"""
+
+DELIVERY_VALUE_REFRESH_SQL = f"""WITH known AS (WITH {VALID_LINES_CTE} SELECT * FROM valid),
+delivered AS ({LANDING_INGEST_SQL}),
+new_lines AS (SELECT household_key, COUNT(*) AS n FROM delivered GROUP BY 1),
+households AS (SELECT household_key FROM known UNION SELECT household_key FROM delivered),
+before AS ({DISCOUNTED_CLV_SQL}),
+after AS ({DISCOUNTED_CLV_SQL.replace(VALID_LINES_CTE, _WITH_DELIVERY)})
+SELECT h.household_key, COALESCE(n, 0) AS delivered_lines, b.predicted_clv_3mo AS clv_before, a.predicted_clv_3mo AS clv_after
+FROM households h LEFT JOIN new_lines USING (household_key) LEFT JOIN before b USING (household_key)
+     LEFT JOIN after a USING (household_key)"""
+
 ENRICH_LINES_WITH_CATALOG_SQL = r"""SELECT l.household_key, l.basket_id, l."timestamp", l.sales_value, l.commodity_desc,
        l.product_id, l.quantity, l.store_id, l.loaded_at,
        p.commodity_desc AS catalog_commodity_desc, p.department,

@@ -85,6 +85,12 @@ def parse_landing(raw: DataFrame) -> DataFrame:
     return parsed.withColumn("reject_reason", reason)
 
 
+def delivery_month() -> Column:
+    """Year and month in the folder names of a delivered file (``.../2024/03/...``), else ``undated``."""
+    found = F.regexp_extract("source_file", r"(?:^|/)([0-9]{4}/[0-9]{2})/", 1)
+    return F.coalesce(F.replace(F.nullif(found, F.lit("")), F.lit("/"), F.lit("-")), F.lit("undated"))
+
+
 def reject_summary(parsed: DataFrame) -> DataFrame:
     """Rejected rows and distinct files per reason (repeated rows each counted)."""
     return (parsed.where(F.col("reject_reason").isNotNull())

@@ -36,7 +36,7 @@ import datetime as dt
 import re
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketworth.functions.money import TOTAL_TYPE, exact, or_nothing, total
@@ -188,11 +188,13 @@ class HouseholdStore:
         batches = [self._tag(n, v[0]) for n, v in self.commits().items()]
         if not batches or not self._exists(self._seen_root()):
             return None
-        seen = self.spark.read.option("basePath", self._seen_root()).parquet(self._seen_root())
-        seen = seen.where(F.col("batch").cast("string").isin(batches))
+        folders = [self._seen_root()]
         if months is not None:
-            seen = seen.where(F.col("line_month").cast("string").isin(list(months)))
-        return seen.drop("batch", "line_month").select(*IDENTITY_COLUMNS)
+            folders = [f for f in (_join(self._seen_root(), f"line_month={m}") for m in months) if self._exists(f)]
+            if not folders:
+                return None
+        seen = self.spark.read.option("basePath", self._seen_root()).parquet(*folders)
+        return seen.where(F.col("batch").cast("string").isin(batches)).select(*IDENTITY_COLUMNS)
 
     # -- merge --------------------------------------------------------
     def merge(self, batch_lines: DataFrame, label: str = "", batch_number: int | None = None) -> int:
@@ -219,9 +221,9 @@ class HouseholdStore:
         if months:
             (fresh.withColumn("line_month", _month(F.col("timestamp"))).withColumn("batch", F.lit(tag))
              .write.mode("append").partitionBy("line_month", "batch").parquet(self._seen_root()))
-        new_lines = (self.spark.read.option("basePath", self._seen_root()).parquet(self._seen_root())
-                     .where(F.col("batch").cast("string") == tag).drop("batch", "line_month")
-                     .select(*IDENTITY_COLUMNS)) if months else fresh.limit(0)
+        written = [_join(_join(self._seen_root(), f"line_month={m}"), f"batch={tag}") for m in months]
+        written = [f for f in written if self._exists(f)]
+        new_lines = self.spark.read.parquet(*written).select(*IDENTITY_COLUMNS) if written else fresh.limit(0)
 
         deltas = self._unit_deltas(new_lines)
         read_months = set(months)
@@ -236,7 +238,7 @@ class HouseholdStore:
 
         old_summary = self.summary_state()
         touched_rows = merged.where(F.col("_touched"))
-        updated = self._summary_update(old_summary, touched_rows).cache()
+        updated = changed = self._summary_update(old_summary, touched_rows).cache()
         state_cols = [c for c in updated.columns if not c.startswith("_")]
         flagged = updated.where(F.col("_recompute")).select("household_key")
         if flagged.limit(1).count() > 0:
@@ -253,6 +255,7 @@ class HouseholdStore:
         summary.write.parquet(self._summary_path(tag))
         self._commit(n, attempt, label, sorted(read_months))
         merged.unpersist()
+        changed.unpersist()
         return n
 
 
@@ -394,6 +397,61 @@ class RfmStore(HouseholdStore):
             F.datediff("last_day", "first_day").cast("bigint").alias("T"), "monetary_value")
 
 
+class PurchaseGapStore(HouseholdStore):
+    """Last purchase date and longest gap between purchase dates of each household."""
+
+    UNIT_KEYS = ("household_key", "day")
+    UNIT_TIME = "day"
+
+    def _unit_deltas(self, new_lines: DataFrame) -> DataFrame:
+        return new_lines.select("household_key", F.to_date("timestamp").alias("day")).distinct()
+
+    def _merge_units(self, old: DataFrame | None, deltas: DataFrame) -> DataFrame:
+        if old is None:
+            return deltas.withColumn("_touched", F.lit(True))
+        known = old.select(*self.UNIT_KEYS, F.lit(True).alias("_known"))
+        return known.join(deltas.withColumn("_seen", F.lit(True)), list(self.UNIT_KEYS), "full").select(
+            *self.UNIT_KEYS, F.col("_known").isNull().alias("_touched"))
+
+    @staticmethod
+    def _gap(before: Column | None = None) -> Column:
+        """Days since the household's purchase date before; a household has at most one row for each date."""
+        earlier = F.lag("day").over(Window.partitionBy("household_key").orderBy("day"))
+        return F.datediff("day", earlier if before is None else F.coalesce(earlier, before)).cast("bigint")
+
+    def _summary_update(self, old_summary: DataFrame | None, touched: DataFrame) -> DataFrame:
+        if old_summary is None:
+            return self._summarize(touched).withColumn("_recompute", F.lit(False))
+        known = old_summary.select("household_key", F.col("last_purchase_date").alias("o_last"), F.col("longest_gap").alias("o_gap"))
+        return (touched.join(known, "household_key", "left").withColumn("gap", self._gap(F.col("o_last")))
+                .groupBy("household_key").agg(
+                    F.greatest(F.max("day"), F.max("o_last")).alias("last_purchase_date"),
+                    F.greatest(F.max("gap"), F.max("o_gap")).alias("longest_gap"),
+                    # A date that arrives late parts a gap, or adds one in front.
+                    F.coalesce(F.min("day") < F.max("o_last"), F.lit(False)).alias("_recompute")))
+
+    def _summarize(self, units: DataFrame) -> DataFrame:
+        return units.withColumn("gap", self._gap()).groupBy("household_key").agg(
+            F.max("day").alias("last_purchase_date"), F.max("gap").alias("longest_gap"))
+
+    def _public(self, state: DataFrame) -> DataFrame:
+        return state
+
+    def alerts(self) -> DataFrame | None:
+        """Households silent for longer than ever before, as of the latest purchase date of all.
+
+        Time passes with every household's purchases, so an alert opens
+        without a new line of its own household; one that buys again has none.
+        """
+        state = self.summary()
+        if state is None:
+            return None
+        latest = state.agg(F.max("last_purchase_date").alias("today"))
+        due = F.date_add("last_purchase_date", F.col("longest_gap").cast("int") + 1)
+        return (state.withColumn("overdue_since", due).crossJoin(F.broadcast(latest))
+                .where(F.col("overdue_since") <= F.col("today")).drop("today"))
+
+
 def upsert_by_load_date(spark: SparkSession, lines: DataFrame, store_root: str) -> CustomerSummaryStore:
     """Merge ``lines`` into the store, one batch per calendar date of ``loaded_at``, in date order.
 

@@ -9,7 +9,7 @@ restarts:
   de-duplication of lines (no watermark, so late rows are never dropped)
   feeding a running sum per calendar month in complete mode; each trigger
   publishes the full month table as a new version.
-* ``customer_summary_stream`` and ``rfm_summary_stream`` -- the per-household
+* ``customer_summary_stream``, ``rfm_summary_stream`` and ``purchase_gap_stream`` -- the per-household
   state spans several aggregation levels (lines -> baskets or days ->
   households), which a single streaming aggregation cannot express, so each
   micro-batch is merged into a ``HouseholdStore`` with ``foreachBatch``,
@@ -26,7 +26,7 @@ from basketworth.functions.timeparts import month_end
 from basketworth.plans.outputs import publish, read_current
 from basketworth.session import _join
 from basketworth.sources.lines import IDENTITY_COLUMNS, LINE_SCHEMA, is_valid_line
-from basketworth.streaming.incremental import CustomerSummaryStore, RfmStore
+from basketworth.streaming.incremental import CustomerSummaryStore, HouseholdStore, PurchaseGapStore, RfmStore
 
 
 def line_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
@@ -74,10 +74,8 @@ def monthly_sales_stream(lines: DataFrame, out_dir: str, checkpoint: str, availa
     return writer.start()
 
 
-def customer_summary_stream(lines: DataFrame, store_root: str, checkpoint: str, available_now: bool = True):
-    """Start the customer-summary maintenance query; returns the StreamingQuery."""
-    spark = lines.sparkSession
-    store = CustomerSummaryStore(spark, store_root)
+def _merging_stream(lines: DataFrame, store: HouseholdStore, checkpoint: str, available_now: bool):
+    """Start a query that merges each micro-batch into ``store``; returns the StreamingQuery."""
     writer = (lines.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, batch_id: store.merge(df, label=f"batch {batch_id}",
                                                              batch_number=batch_id)))
@@ -85,15 +83,19 @@ def customer_summary_stream(lines: DataFrame, store_root: str, checkpoint: str,
     return writer.start()
 
 
+def customer_summary_stream(lines: DataFrame, store_root: str, checkpoint: str, available_now: bool = True):
+    """Start the customer-summary maintenance query; returns the StreamingQuery."""
+    return _merging_stream(lines, CustomerSummaryStore(lines.sparkSession, store_root), checkpoint, available_now)
+
+
 def rfm_summary_stream(lines: DataFrame, store_root: str, checkpoint: str, available_now: bool = True):
     """Start the RFM maintenance query; returns the StreamingQuery."""
-    spark = lines.sparkSession
-    store = RfmStore(spark, store_root)
-    writer = (lines.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: store.merge(df, label=f"batch {batch_id}",
-                                                             batch_number=batch_id)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _merging_stream(lines, RfmStore(lines.sparkSession, store_root), checkpoint, available_now)
+
+
+def purchase_gap_stream(lines: DataFrame, store_root: str, checkpoint: str, available_now: bool = True):
+    """Start the query that keeps track of silent households; returns the StreamingQuery."""
+    return _merging_stream(lines, PurchaseGapStore(lines.sparkSession, store_root), checkpoint, available_now)
 
 
 def run_monthly_sales(spark: SparkSession, source_dir: str, work_dir: str, file_glob: str = "*.parquet",
@@ -119,3 +121,12 @@ def run_rfm_summary(spark: SparkSession, source_dir: str, work_dir: str, file_gl
     _run(rfm_summary_stream(line_stream(spark, source_dir, file_glob, max_files_per_trigger),
                             store_root, _join(work_dir, "checkpoint")))
     return RfmStore(spark, store_root).rfm()
+
+
+def run_silent_household_alerts(spark: SparkSession, source_dir: str, work_dir: str, file_glob: str = "*.parquet",
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process every available file and return the open alerts."""
+    store_root = _join(work_dir, "store")
+    _run(purchase_gap_stream(line_stream(spark, source_dir, file_glob, max_files_per_trigger),
+                             store_root, _join(work_dir, "checkpoint")))
+    return PurchaseGapStore(spark, store_root).alerts()

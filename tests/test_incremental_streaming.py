@@ -8,7 +8,7 @@ from basketworth.operators import descriptive as d
 from basketworth.operators import rfm
 from basketworth.sources.lines import LINE_SCHEMA, read_basket_lines
 from basketworth.streaming import queries as sq
-from basketworth.streaming.incremental import CustomerSummaryStore, RfmStore, upsert_by_load_date
+from basketworth.streaming.incremental import CustomerSummaryStore, PurchaseGapStore, RfmStore, upsert_by_load_date
 
 
 def _rows(df, key="household_key"):
@@ -138,3 +138,45 @@ def test_a_purchase_and_its_return_leave_nothing(spark, scratch_dir):
         summary.merge(line)
     assert rfm.rfm().first()["monetary_value"] == 0.0
     assert summary.summary().first()["total_sales"] == 5.0
+
+
+def _silent(days_of):
+    """Open alerts worked out from each household's purchase dates in plain Python."""
+    today, found = max(max(d) for d in days_of.values() if d), {}
+    for household, days in days_of.items():
+        days = sorted(days)
+        gaps = [(b - a).days for a, b in zip(days, days[1:], strict=False)]
+        if gaps and days[-1] + dt.timedelta(max(gaps) + 1) <= today:
+            found[household] = (household, days[-1], max(gaps), days[-1] + dt.timedelta(max(gaps) + 1))
+    return found
+
+
+def test_silent_households_after_each_batch(spark, scratch_dir):
+    # Made-up purchase days: (household, day of the year), in order of arrival.
+    batches = [
+        [(1, 10), (1, 15), (2, 10), (3, 12), (None, 90)],
+        [(4, 40), (4, 41)],             # time passes: household 1 is overdue
+        [(1, 30), (2, 13), (4, 41)],    # late: 1 has a longer gap now, 2 gets its first one
+        [(2, 60), (1, 5), (1, 10)],     # 2 buys again; 1 gets an earlier first date
+        [(1, 12), (1, 22), (5, 61)],    # late dates part the gaps of household 1
+    ]
+    store, days_of = PurchaseGapStore(spark, os.path.join(scratch_dir, "gaps")), {}
+    for number, batch in enumerate(batches):
+        rows = [(h, 7, dt.datetime(2024, 1, 1, 9) + dt.timedelta(day - 1), 1.5, "X", 1, 1, 1, dt.datetime(2024, 12, 1)) for h, day in batch]
+        store.merge(spark.createDataFrame(rows, LINE_SCHEMA), batch_number=number)
+        for household, _, time, *_ in rows:
+            if household:
+                days_of.setdefault(household, set()).add(time.date())
+        assert {r[0]: tuple(r) for r in store.alerts().collect()} == _silent(days_of)
+
+
+def test_silent_household_stream_resumes(spark, small_lines, scratch_dir):
+    src, work = os.path.join(scratch_dir, "incoming"), os.path.join(scratch_dir, "work")
+    small_lines.where("household_key % 2 = 0").coalesce(1).write.parquet(os.path.join(src, "a"))
+    sq.run_silent_household_alerts(spark, src + "/*", work)
+    small_lines.where("household_key % 3 > 0").coalesce(1).write.parquet(os.path.join(src, "b"))
+    got = sq.run_silent_household_alerts(spark, src + "/*", work)
+    days_of = {}
+    for household, day in small_lines.where("(household_key % 2 = 0 or household_key % 3 > 0) and timestamp is not null and not isnan(sales_value)").select("household_key", F.to_date("timestamp")).collect():
+        days_of.setdefault(household, set()).add(day)
+    assert {r[0]: tuple(r) for r in got.collect()} == _silent(days_of)

@@ -118,3 +118,36 @@ def test_tabs_and_line_ends_around_required_fields(spark):
     got = landing.parse_landing(_raw(spark, [row])).first()
     assert (got["household_key"], got["basket_id"], got["reject_reason"]) == (12, 34, None)
     assert got["timestamp"] == dt.datetime(2024, 10, 17, 10) and float(got["sales_value"]) == 2.5
+
+
+def test_only_the_months_of_a_delivery_are_compared(spark, scratch_dir):
+    # Made-up files of two months and one without a date in its name.
+    rows = [(name, 2, "1", "2", "2024-03-01 10:00:00", "2.5", "X", "1") for name in ("in/2024/03/05/a.csv", "in/2024/04/05/a.csv", "b.csv")]
+    rows += [("in/2024/04/05/a.csv", 3, "no id", "2", "2024-03-01 10:00:00", "2.5", "X", "1")]
+    typed, quarantine = (os.path.join(scratch_dir, n) for n in ("typed", "quarantine"))
+    for delivery in (rows[:1], rows[1:], rows[1:2], rows):
+        ingest_landing(spark, _raw(spark, delivery), typed, quarantine)
+    assert sorted(os.listdir(typed))[-3:] == ["delivered=2024-03", "delivered=2024-04", "delivered=undated"]
+    assert spark.read.parquet(typed).count() == 3 and spark.read.parquet(quarantine).count() == 1
+
+
+def test_value_refresh_counts_every_delivered_line(spark):
+    from basketworth.operators.rfm import eligible_customers, rfm_summary
+    from basketworth.operators.value import discounted_clv, value_refresh
+    from basketworth.sources.lines import LINE_SCHEMA
+
+    def line(household, day, amount, item=1):
+        return (household, day, dt.datetime(2024, 1, day, 9), amount, "X", item, 1, 1, dt.datetime(2024, 2, 1))
+
+    def values(rows):
+        return {r.household_key: r.predicted_clv_3mo for r in discounted_clv(eligible_customers(rfm_summary(spark.createDataFrame(rows, LINE_SCHEMA)))).collect()}
+
+    # Household 1 gets a copy of a known line, 2 a return that leaves nothing, 3 is new, 4 gets nothing.
+    known = [line(1, 3, 5.0), line(1, 9, 4.1), line(2, 3, 5.0), line(2, 8, 0.3), line(4, 1, 2.0), line(4, 20, 2.0)]
+    new = [(1, line(1, 9, 4.1, 2)), (2, line(2, 8, -0.1, 2)), (2, line(2, 8, -0.2, 3)), (3, line(3, 25, 3.0)), (3, line(3, 28, 3.0))]
+    delivered = spark.createDataFrame([(h, x[2], x[3]) for h, x in new], "household_key bigint, timestamp timestamp_ntz, sales_value double")
+    delivered = delivered.withColumn("sales_value", F.col("sales_value").cast("decimal(18,4)"))
+    before, after = values(known), values(known + [x for _, x in new])
+    got = {r[0]: tuple(r)[1:] for r in value_refresh(spark.createDataFrame(known, LINE_SCHEMA), delivered).collect()}
+    assert got == {h: (n, before.get(h), after.get(h)) for h, n in ((1, 1), (2, 2), (3, 2), (4, 0))}
+    assert got[2][1] > 0 and got[2][2] is None and got[3][1] is None and got[4][1] != got[4][2]

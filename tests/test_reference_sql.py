@@ -52,6 +52,8 @@ CASES = [
     (ingest.landing_parse, ingest.LANDING_PARSE_SQL),
     (ingest.landing_reject_summary, ingest.LANDING_REJECT_SUMMARY_SQL),
     (ingest.landing_ingest, ingest.LANDING_INGEST_SQL),
+    (ingest.delivery_value_refresh, ingest.DELIVERY_VALUE_REFRESH_SQL),
+    (incremental.silent_household_alerts, incremental.SILENT_HOUSEHOLD_ALERTS_SQL),
     (ingest.enrich_lines_with_catalog, ingest.ENRICH_LINES_WITH_CATALOG_SQL),
     (economics.cohort_payback, economics.COHORT_PAYBACK_SQL),
     (economics.customer_net_value, economics.CUSTOMER_NET_VALUE_SQL),
