@@ -22,6 +22,7 @@ from basketworth.operators import insights
 from basketworth.operators import rfm as rfm_ops
 from basketworth.operators import value
 from basketworth.plans import modeling
+from basketworth.plans.forecast import save_forecast_models
 from basketworth.plans.outputs import publish, publish_partition, read_current, read_partitioned
 from basketworth.session import _join, configure, cut_lineage, output_root
 from basketworth.sources.lines import read_basket_lines, valid_lines
@@ -119,13 +120,15 @@ def predictive_clv_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Writes the feature table, both scored tables, cross-validation metrics,
     attributions and importance, predicted revenue and uplift, and both top-20
-    category rankings.  Fitted models live in the artifact store.
+    category rankings.  Both fitted models and the feature scaling are saved
+    beside them, so that ``forecast_households`` can score new features later.
     """
     configure(spark)
     out_dir = _join(output_root(spark), "predictive_clv_report")
     inputs = modeling.model_inputs(spark, data_dir)
     lines = read_basket_lines(spark, data_dir)
     publish(inputs.features, _join(out_dir, "feature_table"))
+    save_forecast_models(spark, data_dir, _join(out_dir, "models"))
     spend = modeling.predict_spend(spark, data_dir)
     publish(spend, _join(out_dir, "spend_scores"))
     publish(modeling.predict_purchase(spark, data_dir), _join(out_dir, "purchase_scores"))
