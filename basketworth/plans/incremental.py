@@ -1,7 +1,7 @@
 """Streaming queries over a data folder.
 
 The line table of a data folder is treated as the arriving feed: the queries
-read the folder's line file as a file stream.  State and progress live under the session's output
+read its file, or all files of its folder, as a file stream.  State and progress live under the session's output
 root, so a rerun over the same file continues from what is already committed; a replaced file starts anew.
 """
 
@@ -10,12 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketworth.models.store import input_fingerprint
+from basketworth.plans.outputs import file_system
 from basketworth.plans.reference_sql import VALID_LINES_CTE
 from basketworth.session import _join, configure, output_root
 from basketworth.sources.lines import table_path
 from basketworth.streaming import queries as sq
 
-_LINES_FILE = "basket_lines.parquet"
+
+def _feed(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Folder and file names of the stream: those inside the line table, or the table's single file."""
+    path = table_path(data_dir, "basket_lines")
+    fs, table = file_system(spark, path)
+    return (path, "*") if fs.getFileStatus(table).isDirectory() else (data_dir, table.getName())
 
 
 def _work_dir(spark: SparkSession, name: str, data_dir: str) -> str:
@@ -25,26 +31,26 @@ def _work_dir(spark: SparkSession, name: str, data_dir: str) -> str:
 def streaming_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     return sq.run_customer_summary(spark, data_dir, _work_dir(spark, "streaming_customer_summary", data_dir),
-                                   file_glob=_LINES_FILE)
+                                   file_glob="basket_lines.parquet")
 
 
 def streaming_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     return sq.run_monthly_sales(spark, data_dir, _work_dir(spark, "streaming_monthly_sales", data_dir),
-                                file_glob=_LINES_FILE)
+                                file_glob="basket_lines.parquet")
 
 
 def streaming_rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     return sq.run_rfm_summary(spark, data_dir, _work_dir(spark, "streaming_rfm_summary", data_dir),
-                              file_glob=_LINES_FILE)
+                              file_glob="basket_lines.parquet")
 
 
 def silent_household_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Households silent for longer than ever before, kept current as lines arrive."""
     configure(spark)
-    return sq.run_silent_household_alerts(spark, data_dir, _work_dir(spark, "silent_household_alerts", data_dir),
-                                          file_glob=_LINES_FILE)
+    source_dir, names = _feed(spark, data_dir)
+    return sq.run_silent_household_alerts(spark, source_dir, _work_dir(spark, "silent_household_alerts", data_dir), names)
 
 
 STREAMING_MONTHLY_SALES_SQL = f"""WITH {VALID_LINES_CTE}

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from basketworth.session import _join
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -35,7 +36,7 @@ def publish(df: DataFrame, table_dir: str) -> str:
     version = new_version()
     waiting = _join(table_dir, f"_new-{version}")
     df.write.parquet(waiting)
-    fs, folder = _fs(df.sparkSession, table_dir)
+    fs, folder = file_system(df.sparkSession, table_dir)
     path = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path
 
     def move(start, end, names: list[str]) -> None:
@@ -58,13 +59,13 @@ def publish(df: DataFrame, table_dir: str) -> str:
 
 def commit(spark: SparkSession, version: str) -> None:
     """Mark a version as complete, for writers that leave no such mark themselves."""
-    fs, marker = _fs(spark, _join(version, "_SUCCESS"))
+    fs, marker = file_system(spark, _join(version, "_SUCCESS"))
     fs.create(marker).close()
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """Folder of the newest complete version of a saved model, or None."""
-    fs, p = _fs(spark, table_dir)
+    fs, p = file_system(spark, table_dir)
     if not fs.exists(p):
         return None
     committed = []
@@ -78,7 +79,7 @@ def current_version(spark: SparkSession, table_dir: str) -> str | None:
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The table at ``table_dir``, or None if it was never completely written."""
-    fs, marker = _fs(spark, _join(table_dir, "_SUCCESS"))
+    fs, marker = file_system(spark, _join(table_dir, "_SUCCESS"))
     return spark.read.parquet(table_dir) if fs.exists(marker) else None
 
 
@@ -91,7 +92,7 @@ def read_partitioned(spark: SparkSession, table_dir: str, column: str) -> DataFr
     """Union of all complete partitions, with the partition column restored."""
     from pyspark.sql import functions as F
 
-    fs, p = _fs(spark, table_dir)
+    fs, p = file_system(spark, table_dir)
     if not fs.exists(p):
         return None
     frames = []

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 
 from basketworth.operators import descriptive as d
 from basketworth.operators import rfm
+from basketworth.plans import incremental
 from basketworth.sources.lines import LINE_SCHEMA, read_basket_lines
 from basketworth.streaming import queries as sq
 from basketworth.streaming.incremental import CustomerSummaryStore, PurchaseGapStore, RfmStore, upsert_by_load_date
+from fixtures import edge_lines
 
 
 def _rows(df, key="household_key"):
@@ -180,3 +182,16 @@ def test_silent_household_stream_resumes(spark, small_lines, scratch_dir):
     for household, day in small_lines.where("(household_key % 2 = 0 or household_key % 3 > 0) and timestamp is not null and not isnan(sales_value)").select("household_key", F.to_date("timestamp")).collect():
         days_of.setdefault(household, set()).add(day)
     assert {r[0]: tuple(r) for r in got.collect()} == _silent(days_of)
+
+
+def _line_folder(spark, lines, scratch_dir):
+    """A data folder whose line table is a folder of several files."""
+    lines.repartition(3).write.parquet(os.path.join(scratch_dir, "basket_lines.parquet"))
+    return scratch_dir
+
+
+def test_alerts_from_a_folder_of_line_files(spark, scratch_dir):
+    days_of = {1: {dt.date(2024, 1, 1), dt.date(2024, 1, 3)}, 2: {dt.date(2024, 2, 1)}}
+    rows = [(h, 7, dt.datetime(d.year, d.month, d.day, 9), 1.5, "X", 1, 1, 1, dt.datetime(2024, 12, 1)) for h, days in days_of.items() for d in days]
+    got = incremental.silent_household_alerts(spark, _line_folder(spark, spark.createDataFrame(rows, LINE_SCHEMA), scratch_dir))
+    assert {r[0]: tuple(r) for r in got.collect()} == _silent(days_of)
