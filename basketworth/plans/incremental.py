@@ -30,8 +30,8 @@ def _work_dir(spark: SparkSession, name: str, data_dir: str) -> str:
 
 def streaming_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
-    return sq.run_customer_summary(spark, data_dir, _work_dir(spark, "streaming_customer_summary", data_dir),
-                                   file_glob="basket_lines.parquet")
+    source_dir, names = _feed(spark, data_dir)
+    return sq.run_customer_summary(spark, source_dir, _work_dir(spark, "streaming_customer_summary", data_dir), names)
 
 
 def streaming_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -195,3 +195,8 @@ def test_alerts_from_a_folder_of_line_files(spark, scratch_dir):
     rows = [(h, 7, dt.datetime(d.year, d.month, d.day, 9), 1.5, "X", 1, 1, 1, dt.datetime(2024, 12, 1)) for h, days in days_of.items() for d in days]
     got = incremental.silent_household_alerts(spark, _line_folder(spark, spark.createDataFrame(rows, LINE_SCHEMA), scratch_dir))
     assert {r[0]: tuple(r) for r in got.collect()} == _silent(days_of)
+
+
+def test_customer_summary_from_a_folder_of_line_files(spark, scratch_dir):
+    lines = edge_lines(spark)
+    assert _rows(incremental.streaming_customer_summary(spark, _line_folder(spark, lines, scratch_dir))) == _rows(d.customer_summary(lines))
