@@ -36,8 +36,8 @@ def streaming_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
-    return sq.run_monthly_sales(spark, data_dir, _work_dir(spark, "streaming_monthly_sales", data_dir),
-                                file_glob="basket_lines.parquet")
+    source_dir, names = _feed(spark, data_dir)
+    return sq.run_monthly_sales(spark, source_dir, _work_dir(spark, "streaming_monthly_sales", data_dir), names)
 
 
 def streaming_rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
