@@ -42,8 +42,8 @@ def streaming_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
-    return sq.run_rfm_summary(spark, data_dir, _work_dir(spark, "streaming_rfm_summary", data_dir),
-                              file_glob="basket_lines.parquet")
+    source_dir, names = _feed(spark, data_dir)
+    return sq.run_rfm_summary(spark, source_dir, _work_dir(spark, "streaming_rfm_summary", data_dir), names)
 
 
 def silent_household_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -205,3 +205,8 @@ def test_customer_summary_from_a_folder_of_line_files(spark, scratch_dir):
 def test_monthly_sales_from_a_folder_of_line_files(spark, scratch_dir):
     got = incremental.streaming_monthly_sales(spark, _line_folder(spark, edge_lines(spark), scratch_dir))
     assert {r["period_end"].month: r["sales_value"] for r in got.collect()} == {1: 51.0, 3: 10.0, 4: 7.0, 5: 0.0, 6: 9.0}
+
+
+def test_rfm_summary_from_a_folder_of_line_files(spark, scratch_dir):
+    lines = edge_lines(spark)
+    assert _rows(incremental.streaming_rfm_summary(spark, _line_folder(spark, lines, scratch_dir))) == _rows(rfm.rfm_summary(lines))
