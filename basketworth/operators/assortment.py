@@ -7,6 +7,10 @@ nothing.  The line table is shuffled once, to baskets or to households.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -106,16 +110,33 @@ def recommend(owned: DataFrame, companions: DataFrame, offers: int = 5) -> DataF
     """The ``offers`` categories that each household is likeliest to take up, among those it never bought.
 
     The score is the mean share of buyers of its own categories who also buy
-    the offered one; 0 if nobody combines them.  Households with the same
-    categories get the same offers, which are worked out once.
+    the offered one; 0 if nobody combines them.  Only the categories that a
+    household bought are shuffled: the shares, at most one for each two
+    categories of the catalog, go to every task, which scores its households there.
     """
-    held = owned.groupBy("household_key").agg(F.array_sort(F.collect_set("category")).alias("held"))
-    sets = held.select("held").distinct()
-    everything = owned.agg(F.array_sort(F.collect_set("category")).alias("everything"))
-    open_to = (sets.crossJoin(F.broadcast(everything)).select("held", F.explode(F.array_except("everything", "held")).alias("category")))
-    scores = (sets.select("held", F.explode("held").alias("owned")).join(companions, "owned")
-              .groupBy("held", "category").agg(F.sum(F.col("share").cast("decimal(20,12)")).cast("double").alias("score")))
-    best = Window.partitionBy("held").orderBy(F.desc("score"), "category")
-    offered = (open_to.join(scores, ["held", "category"], "left").select("held", "category", (F.coalesce("score", F.lit(0.0)) / F.size("held")).alias("score"))
-               .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= offers))
-    return held.join(offered, "held").select("household_key", "category", "score", "rank")
+    names = np.array(sorted(r[0] for r in owned.select("category").distinct().collect()), dtype=object)
+    place = {name: k for k, name in enumerate(names)}
+    # Whole multiples of 10^-12, so that sums are exact in any order.
+    shares = np.zeros((len(names), len(names)))
+    for own, category, share in companions.select("owned", "category", F.expr("bigint(cast(share AS decimal(20, 12)) * 1000000000000)")).collect():
+        if own in place and category in place:
+            shares[place[own], place[category]] = share
+    step = max(1, 2_000_000 // max(1, len(names)))
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), step):
+                rows = batch.iloc[start:start + step]
+                sizes = rows["held"].map(len).to_numpy()
+                has = np.zeros((len(rows), len(names)))
+                has[np.repeat(np.arange(len(rows)), sizes), [place[c] for held in rows["held"] for c in held]] = 1
+                scores = np.where(has > 0, -1.0, has @ shares)
+                # Names are sorted, and a stable order keeps them so among equal scores.
+                best = np.argsort(-scores, axis=1, kind="stable")[:, :offers]
+                top = np.take_along_axis(scores, best, axis=1)
+                row, rank = np.nonzero(top >= 0)
+                yield pd.DataFrame({"household_key": rows["household_key"].to_numpy()[row], "category": names[best[row, rank]],
+                                    "score": top[row, rank] / 1e12 / sizes[row], "rank": (rank + 1).astype("int32")})
+
+    held = owned.groupBy("household_key").agg(F.collect_set("category").alias("held"))
+    return held.mapInPandas(score, "household_key bigint, category string, score double, rank int")

@@ -87,6 +87,17 @@ def test_offers_come_from_a_households_own_set_first(spark, products, scratch_di
     assert take_up.households > 0 and 0 <= take_up.share_taking_up <= 1
 
 
+def test_offers_shuffle_no_scores(spark):
+    """What is shuffled grows with the purchases, not with households times categories."""
+    owned = spark.createDataFrame([(1, "A"), (1, "B"), (2, "A"), (2, "C"), (3, "A"), (3, "B"), (4, "D")], "household_key long, category string")
+    offers = assortment.recommend(owned, assortment.fit_companions(owned), offers=2)
+    assert {(r.household_key, r["rank"]): (r.category, round(r.score, 9)) for r in offers.collect()} == {
+        (1, 1): ("C", round(1 / 6, 9)), (1, 2): ("D", 0), (2, 1): ("B", round(1 / 3, 9)), (2, 2): ("D", 0),
+        (3, 1): ("C", round(1 / 6, 9)), (3, 2): ("D", 0), (4, 1): ("A", 0), (4, 2): ("B", 0)}
+    plan = offers._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def gaps(spark, lengths):
     """Households whose purchases follow ``lengths`` (a function of the household) over three years."""
     rows = []
