@@ -27,6 +27,8 @@ RUNTIME_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+SHUFFLE_START_CONF = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 OUTPUT_DIR_CONF = "basketworth.output.dir"
 
 
@@ -37,6 +39,16 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def start_shuffles_finely(spark: SparkSession, partitions: int = 200) -> None:
+    """Let shuffles start with many partitions, unless the session names a number.
+
+    Adaptive execution joins the small ones, so what a task holds stays near
+    its target size instead of growing with the table.
+    """
+    if spark.conf.get(SHUFFLE_START_CONF, None) is None:
+        spark.conf.set(SHUFFLE_START_CONF, str(partitions))
+
+
 def build_session(master: str | None = None, app_name: str = "basketworth",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Start (or reuse) a session with the library's settings."""
@@ -46,7 +58,7 @@ def build_session(master: str | None = None, app_name: str = "basketworth",
     for key, value in RUNTIME_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
-        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions)).config(SHUFFLE_START_CONF, str(shuffle_partitions))
     return configure(builder.getOrCreate())
 
 

@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketworth.session import start_shuffles_finely
+
 LINE_SCHEMA = T.StructType([
     T.StructField("household_key", T.LongType()),
     T.StructField("basket_id", T.LongType()),
@@ -54,6 +56,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_basket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``basket_lines`` table of a data folder."""
+    start_shuffles_finely(spark)
     return read_lines(spark, table_path(data_dir, "basket_lines"))
 
 
