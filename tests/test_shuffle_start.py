@@ -11,6 +11,7 @@ from fixtures import edge_lines
     probabilistic.bgnbd_objective,
     probabilistic.bgnbd_parameter_recovery,
     probabilistic.bgnbd_summary,
+    probabilistic.customer_value_segments,
 ])
 def test_few_shuffle_partitions_do_not_make_large_tasks(spark, scratch_dir, query):
     edge_lines(spark).write.parquet(f"{scratch_dir}/basket_lines.parquet")
