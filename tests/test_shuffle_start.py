@@ -12,6 +12,7 @@ from fixtures import edge_lines
     probabilistic.bgnbd_parameter_recovery,
     probabilistic.bgnbd_summary,
     probabilistic.customer_value_segments,
+    probabilistic.discounted_clv,
 ])
 def test_few_shuffle_partitions_do_not_make_large_tasks(spark, scratch_dir, query):
     edge_lines(spark).write.parquet(f"{scratch_dir}/basket_lines.parquet")
