@@ -13,6 +13,7 @@ from fixtures import edge_lines
     probabilistic.bgnbd_summary,
     probabilistic.customer_value_segments,
     probabilistic.discounted_clv,
+    probabilistic.eligible_customers,
 ])
 def test_few_shuffle_partitions_do_not_make_large_tasks(spark, scratch_dir, query):
     edge_lines(spark).write.parquet(f"{scratch_dir}/basket_lines.parquet")
