@@ -2,7 +2,7 @@
 
 import pytest
 
-from basketworth.plans import descriptive, probabilistic
+from basketworth.plans import descriptive, economics, probabilistic
 from basketworth.session import SHUFFLE_START_CONF
 from fixtures import edge_lines
 
@@ -15,6 +15,7 @@ from fixtures import edge_lines
     probabilistic.discounted_clv,
     probabilistic.eligible_customers,
     descriptive.line_dedup,
+    economics.customer_net_value,
 ])
 def test_few_shuffle_partitions_do_not_make_large_tasks(spark, scratch_dir, query):
     edge_lines(spark).write.parquet(f"{scratch_dir}/basket_lines.parquet")
