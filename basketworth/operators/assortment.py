@@ -7,10 +7,13 @@ nothing.  The line table is shuffled once, to baskets or to households.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +22,7 @@ from basketworth.session import stored
 from basketworth.sources.lines import valid_rows
 
 BASKET = ["household_key", "basket_id"]
+HOUSEHOLDS_AT_ONCE = 2_000
 
 
 def categorised(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -51,41 +55,76 @@ def purchase_sequences(lines: DataFrame, products: DataFrame, least_share: tuple
     """Categories that many households buy one after the other, each in a later basket than the one before.
 
     Sequences grow by one category at a time, and only from those that enough
-    households show.  For each household and sequence it is enough to know the
-    earliest time at which it can end: whatever follows must be later.  So a
-    household takes no more rows than there are frequent sequences, however
-    many baskets it has.
+    households show.  The purchases are stored once, one row for each household;
+    each level passes over them and shuffles nothing but counts.
     """
     share, of = least_share
     baskets = categorised(lines, products).groupBy(*BASKET).agg(F.collect_set("category").alias("held"))
     # Timed by the latest valid line, in the catalog or not.
     timed = valid_rows(lines).groupBy(*BASKET).agg(F.max("timestamp").alias("time"))
     bought = stored(baskets.join(timed, BASKET).select("household_key", "time", F.explode("held").alias("category"))
-                    .groupBy("household_key", "category").agg(F.sort_array(F.collect_set("time")).alias("times")), "category-times")
-    households = bought.select("household_key").distinct().count()
-
-    def frequent(shown: DataFrame) -> DataFrame:
-        return stored(shown.groupBy("sequence").agg(F.count("*").alias("households")).where(F.col("households") * of >= households * share), "frequent-sequences")
-
-    shown = bought.select("household_key", F.array("category").alias("sequence"), F.col("times")[0].alias("ended"))
-    levels = [frequent(shown)]
-    while not levels[-1].isEmpty():
+                    .groupBy("household_key").agg(F.collect_set(F.struct("time", "category")).alias("bought")), "household-purchases")
+    households = bought.count()
+    single = bought.select(F.explode(F.array_distinct("bought.category")).alias("category")).groupBy("category").count()
+    counts = {(r["category"],): r["count"] for r in single.where(F.col("count") * of >= households * share).collect()}
+    names = sorted(c for c, in counts)
+    level = [*counts]
+    while level:
         # What is left after dropping the first or the last category must be frequent as well.
-        head, tail = levels[-1].select("sequence"), levels[-1].select(F.col("sequence").alias("rest"))
-        size = len(levels)
-        longer = (head.withColumn("overlap", F.slice("sequence", 2, size - 1)).join(tail.withColumn("overlap", F.slice("rest", 1, size - 1)), "overlap")
-                  .select("sequence", F.element_at("rest", -1).alias("category")))
-        later = F.filter("times", lambda t: t > F.col("ended"))
-        shown = stored(shown.join(longer, "sequence").join(bought, ["household_key", "category"])
-                       .select("household_key", F.concat("sequence", F.array("category")).alias("sequence"), F.get(later, F.lit(0)).alias("ended"))
-                       .where(F.col("ended").isNotNull()), "shown-sequences")
-        levels.append(frequent(shown))
-    result = levels[0].limit(0).withColumn("follow_rate", F.lit(0.0))
-    for before, level in zip(levels, levels[1:], strict=False):
-        first = before.select(F.col("sequence").alias("first"), F.col("households").alias("started"))
-        result = result.unionByName(level.join(first, F.slice("sequence", 1, F.size("sequence") - 1) == F.col("first"))
-                                    .select("sequence", "households", (F.col("households") / F.col("started")).alias("follow_rate")))
-    return result
+        follow = defaultdict(list)
+        for sequence in level:
+            follow[sequence[:-1]].append(sequence[-1])
+        longer = [(*sequence, c) for sequence in level for c in follow[sequence[1:]]]
+        shown = bought.mapInArrow(_count_shown(names, longer), "place bigint, households bigint").groupBy("place").agg(F.sum("households").alias("households"))
+        found = {longer[r.place]: r.households for r in shown.where(F.col("households") * of >= households * share).collect()}
+        counts |= found
+        level = [*found]
+    rows = [([*s], n, n / counts[s[:-1]]) for s, n in counts.items() if len(s) > 1]
+    return lines.sparkSession.createDataFrame(rows, "sequence array<string>, households bigint, follow_rate double")
+
+
+def _count_shown(names: list[str], sequences: list[tuple[str, ...]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """How many households of a task show each sequence, by its place in the list.
+
+    For each household and sequence it is enough to know the earliest purchase
+    time at which it can end: whatever follows must be later.
+    """
+    place = {name: k for k, name in enumerate(names)}
+    order = sorted(range(len(sequences)), key=sequences.__getitem__)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(sequences), dtype=np.int64)
+        for batch in batches:
+            for start in range(0, batch.num_rows, HOUSEHOLDS_AT_ONCE):
+                held = batch.column("bought").slice(start, HOUSEHOLDS_AT_ONCE)
+                pairs, owner = held.flatten(), np.repeat(np.arange(len(held)), held.value_lengths().to_numpy())
+                category = pc.fill_null(pc.index_in(pairs.field("category"), pa.array(names, pa.string())), -1).to_numpy(zero_copy_only=False)
+                time = pairs.field("time").to_numpy(zero_copy_only=False)
+                by_time = np.lexsort((time, owner))
+                owner, time, category = owner[by_time], time[by_time], category[by_time]
+                # Purchase times of all households in one row of numbers, from 0.
+                new = np.r_[True, (owner[1:] != owner[:-1]) | (time[1:] != time[:-1])]
+                point, times = np.cumsum(new) - 1, int(new.sum())
+                ends = np.cumsum(np.bincount(owner[new], minlength=len(held)))
+                # The first purchase of each category at a time or later, by whomever; ``times`` if there is none.
+                first = np.full((len(names), times + 2), times, dtype=np.int64)
+                first[category[category >= 0], point[category >= 0]] = point[category >= 0]
+                first = np.minimum.accumulate(first[:, ::-1], axis=1)[:, ::-1]
+                path, ended = (), [np.r_[0, ends[:-1]] - 1]
+                for k in order:
+                    sequence = sequences[k]
+                    # Sorted sequences share the beginning with the one before.
+                    same = next((i for i, (x, y) in enumerate(zip(path, sequence, strict=False)) if x != y), min(len(path), len(sequence)))
+                    del ended[same + 1:]
+                    for c in sequence[same:]:
+                        then = first[place[c], ended[-1] + 1]
+                        ended.append(np.where(then < ends, then, times))
+                    path = sequence
+                    total[k] += np.count_nonzero(ended[-1] < times)
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["place", "households"])
+
+    return count
 
 
 def household_categories(lines: DataFrame, products: DataFrame) -> DataFrame:

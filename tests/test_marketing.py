@@ -74,6 +74,13 @@ def test_sequences_equal_a_plain_search(spark, history, products):
     assert assortment.purchase_sequences(line_table(spark, history).limit(0), products).count() == 0
 
 
+def test_long_sequences_store_purchases_once(spark, history, products, monkeypatch):
+    written, store = [], assortment.stored
+    monkeypatch.setattr(assortment, "stored", lambda df, name: written.append(name) or store(df, name))
+    found = assortment.purchase_sequences(line_table(spark, history), products).collect()
+    assert max(len(r.sequence) for r in found) >= 3 and len(written) == 1
+
+
 def test_offers_come_from_a_households_own_set_first(spark, products, scratch_dir):
     random.seed(9)
     rows = [(h, h, START + dt.timedelta(days=h * 7), p, 1) for h in range(60) for p in random.sample(range(3) if h % 2 else range(3, 6), k=2)]
