@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from basketworth.functions.money import exact, exact_sum
 from basketworth.functions.timeparts import days_before, elapsed_days
+from basketworth.session import dealt
 from basketworth.sources.lines import CORE_COLUMNS, IDENTITY_COLUMNS, valid_rows
 
 HORIZON_DAYS = 90
@@ -41,8 +42,7 @@ FEATURE_TABLE_COLUMNS = ["household_key", *FEATURES, *TARGETS]
 
 
 def _dedup_lines(lines: DataFrame) -> DataFrame:
-    return (valid_rows(lines).select(*IDENTITY_COLUMNS)
-            .repartition("household_key", "timestamp").distinct())
+    return dealt(valid_rows(lines).select(*IDENTITY_COLUMNS), "household_key", "timestamp").distinct()
 
 
 def time_literal(time: dt.datetime) -> Column:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketworth.functions.money import exact
+from basketworth.session import dealt
 from basketworth.sources.lines import IDENTITY_COLUMNS, valid_rows
 
 RFM_COLUMNS = ["household_key", "frequency", "recency", "T", "monetary_value"]
@@ -29,10 +30,8 @@ RFM_COLUMNS = ["household_key", "frequency", "recency", "T", "monetary_value"]
 
 def daily_totals(lines: DataFrame) -> DataFrame:
     """One row per (household, calendar date) with the exact sum of its valid amounts."""
-    rows = (valid_rows(lines).select(*IDENTITY_COLUMNS)
-            .withColumn("day", F.to_date("timestamp"))
-            .repartition("household_key", "day")
-            .distinct())
+    rows = valid_rows(lines).select(*IDENTITY_COLUMNS).withColumn("day", F.to_date("timestamp"))
+    rows = dealt(rows, "household_key", "day").distinct()
     return rows.groupBy("household_key", "day").agg(F.sum(exact("sales_value")).alias("day_total"))
 
 

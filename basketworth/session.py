@@ -127,6 +127,25 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _bytes_read(df: DataFrame) -> int:
+    """Spark's estimate of what ``df`` reads; very large where it does not know."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(leaves.apply(k).stats().sizeInBytes()) for k in range(leaves.size()))
+
+
+def dealt(df: DataFrame, *keys: str, part: int = 8 << 20) -> DataFrame:
+    """``df`` hash-partitioned on ``keys``, in one partition for each ``part`` bytes that it reads.
+
+    So a task that groups whole rows holds as many of them in a large table as
+    in a small one, whatever the session's number of shuffle partitions.
+    """
+    size = _bytes_read(df)
+    if size >= 1 << 60:
+        return df.repartition(*keys)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(1, size // part, min(cores, size >> 20)), *keys)
+
+
 def spread(df: DataFrame, key: str, least: int = 50_000, most: int = 250_000) -> DataFrame:
     """Deal ``df`` evenly by its unique ``key``, whatever files or joins it comes from.
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketworth.session import start_shuffles_finely
+from basketworth.session import dealt, start_shuffles_finely
 
 LINE_SCHEMA = T.StructType([
     T.StructField("household_key", T.LongType()),
@@ -39,6 +39,8 @@ LINE_SCHEMA = T.StructType([
 
 LINE_COLUMNS = [f.name for f in LINE_SCHEMA.fields]
 IDENTITY_COLUMNS = [c for c in LINE_COLUMNS if c != "loaded_at"]
+# Equal lines are brought together by these; amounts are left out, since 0.0 equals -0.0.
+LINE_KEYS = [c for c in IDENTITY_COLUMNS if c != "sales_value"]
 CORE_COLUMNS = ["household_key", "basket_id", "timestamp", "sales_value", "commodity_desc"]
 
 
@@ -80,18 +82,17 @@ def valid_lines(lines: DataFrame, cluster_by: tuple[str, ...] | None = None) ->
     de-duplication, so that later aggregations keyed by a superset of it
     reuse the same exchange.
     """
-    rows = valid_rows(lines).select(*IDENTITY_COLUMNS)
-    if cluster_by:
-        rows = rows.repartition(*cluster_by)
-    return rows.distinct()
+    return dealt(valid_rows(lines).select(*IDENTITY_COLUMNS), *(cluster_by or LINE_KEYS)).distinct()
 
 
 def line_dedup(lines: DataFrame) -> DataFrame:
     """Collapse rows equal in every column but ``loaded_at``, keeping the first arrival.
 
     NULLs group with NULLs and NaN with NaN (Spark's grouping semantics);
-    nothing is filtered.  Idempotent.
+    nothing is filtered.  Idempotent.  Lines are dealt out before they are
+    grouped: few are repeated, so grouping them where they are read would only
+    fill the memory of those tasks.
     """
-    return (lines.groupBy(*IDENTITY_COLUMNS)
+    return (dealt(lines, *LINE_KEYS).groupBy(*IDENTITY_COLUMNS)
             .agg(F.min("loaded_at").alias("loaded_at"))
             .select(*LINE_COLUMNS))
